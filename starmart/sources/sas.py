@@ -1,0 +1,54 @@
+"""SAS7BDAT data files read on the executors.
+
+Spark has no built-in SAS reader. The file list is a DataFrame (the ``binaryFile`` source, reading
+paths and sizes only), spread over tasks, and each task decodes its files in chunks with pandas'
+SAS reader inside ``mapInPandas``. Parallelism is one task per file, which suits monthly files.
+Files are opened through PyArrow's file systems, so local, HDFS or object-store paths all work
+where PyArrow supports them. Character columns are decoded as ISO-8859-1 by default; SAS missing
+numbers arrive as NaN and are turned into NULL.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starmart import schemas
+
+
+def _decode_files(ddl_names: list[str], numeric: set[str], encoding: str, chunk_rows: int):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        for batch in batches:
+            for path in batch["path"]:
+                filesystem, inner = fs.FileSystem.from_uri(path)
+                with filesystem.open_input_file(inner) as handle:
+                    reader = pd.read_sas(handle, format="sas7bdat", encoding=encoding,
+                                         chunksize=chunk_rows)
+                    for chunk in reader:
+                        chunk = chunk.reindex(columns=ddl_names)
+                        for c in ddl_names:
+                            if c in numeric:
+                                chunk[c] = pd.to_numeric(chunk[c], errors="coerce").astype("float64")
+                            else:
+                                chunk[c] = chunk[c].astype("object").where(chunk[c].notna(), None)
+                        yield chunk
+    return decode
+
+
+def read_sas(spark: SparkSession, paths: str | list[str], ddl: str = schemas.ARRIVALS_DDL,
+             encoding: str = "ISO-8859-1", chunk_rows: int = 100_000) -> DataFrame:
+    """Rows of the SAS7BDAT files at ``paths`` with the columns and types of ``ddl``."""
+    schema = schemas.schema_of(ddl)
+    numeric = {f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)}
+    files = spark.read.format("binaryFile").load(paths).select("path")
+    files = files.repartition(F.col("path"))
+    decoded = files.mapInPandas(
+        _decode_files([f.name for f in schema.fields], numeric, encoding, chunk_rows), schema)
+    return decoded.select(*[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in numeric
+                            else F.col(c) for c in schema.fieldNames()])
