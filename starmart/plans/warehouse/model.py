@@ -48,14 +48,14 @@ def dim_demographics(demographics: DataFrame, states: DataFrame, bound: int | No
     typed afterwards; text that is not a number becomes NULL.
     """
     kept = semi_join(demographics, states, ["state_code"], ["state_code"], bound)
+    # The race is read through this check, so an unknown category stops the job before pivoting.
+    race = F.when(F.col("race").isin(*RACE_COLUMNS), F.col("race")).otherwise(F.raise_error(
+        F.concat(F.lit("unknown race category: "), F.coalesce(F.col("race"), F.lit("NULL")))))
     amount = F.col("count").try_cast("bigint")
-    known = F.col("race").isin(*RACE_COLUMNS)
-    aggs = [F.coalesce(F.sum(F.when(F.col("race") == F.lit(race), amount)), F.lit(0))
-            .try_cast("int").alias(col) for race, col in RACE_COLUMNS.items()]
-    aggs.append(F.max(F.when(~known | F.col("race").isNull(), F.raise_error(
-        F.concat(F.lit("unknown race category: "), F.coalesce(F.col("race"), F.lit("NULL"))))))
-        .alias("_race_check"))
-    pivoted = kept.groupBy(*DEMOGRAPHIC_CITY_COLUMNS).agg(*aggs)
+    checked = kept.withColumn("race", race)
+    aggs = [F.coalesce(F.sum(F.when(F.col("race") == F.lit(name), amount)), F.lit(0))
+            .try_cast("int").alias(col) for name, col in RACE_COLUMNS.items()]
+    pivoted = checked.groupBy(*DEMOGRAPHIC_CITY_COLUMNS).agg(*aggs)
     return pivoted.select(
         "city", "state", "state_code",
         F.col("median_age").try_cast("double").alias("median_age"),
