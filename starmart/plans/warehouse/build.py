@@ -102,6 +102,14 @@ def _try_read(spark: SparkSession, warehouse: str, name: str) -> DataFrame | Non
         return None
 
 
+def _read_or_empty(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A stored table, or an empty one with its declared schema when it is missing."""
+    df = _try_read(spark, warehouse, name)
+    if df is None:
+        df = spark.createDataFrame([], schemas.schema_of(schemas.WAREHOUSE_DDL[name]))
+    return df
+
+
 def stored_row_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """``table_name``, ``row_count`` of the nine stored tables; a missing table counts 0 rows."""
     rows = []
@@ -124,14 +132,15 @@ def check_not_empty(spark: SparkSession, warehouse: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per foreign key of the fact: distinct fact key values with no equal dimension key.
 
-    A NULL key counts as one value and never matches. Fact keys are made distinct (a partial
-    aggregate) before they meet the dimension, so only distinct values are joined.
+    A NULL key counts as one value and never matches; a missing dimension matches nothing and a
+    missing fact has no keys. Fact keys are made distinct (a partial aggregate) before they meet the
+    dimension, so only distinct values are joined.
     """
-    fact = read_table(spark, warehouse, FACT_NAME)
+    fact = _read_or_empty(spark, warehouse, FACT_NAME)
     rows = []
     for fact_cols, dim, dim_cols, label in FOREIGN_KEYS:
         keys = fact.select(*fact_cols).distinct()
-        orphans = anti_join(keys, read_table(spark, warehouse, dim), list(fact_cols), list(dim_cols))
+        orphans = anti_join(keys, _read_or_empty(spark, warehouse, dim), list(fact_cols), list(dim_cols))
         rows.append(orphans.agg(F.count(F.lit(1)).alias("orphan_keys"))
                     .select(F.lit(label).alias("relation"), "orphan_keys"))
     return _union_all(rows).withColumn("passed", F.col("orphan_keys") == 0)
