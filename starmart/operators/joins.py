@@ -43,13 +43,27 @@ def _condition(left_cols: Sequence[str], right_cols: Sequence[str], alias: str)
     return cond
 
 
+def _key_side(dim: DataFrame, right_cols: Sequence[str], key_names: list[str],
+              bound: int | None) -> DataFrame:
+    """Key set for an existence join. A broadcast key set keeps repeated keys (a semi or anti join
+    only tests existence, and the bound already limits its size), which saves a shuffle; a key set
+    left to the planner is made distinct first, so only distinct keys are shuffled."""
+    if bound is not None and bound <= BROADCAST_ROW_LIMIT:
+        cond = None
+        for c, n in zip(right_cols, key_names):
+            cond = F.col(n).isNotNull() if cond is None else cond & F.col(n).isNotNull()
+        keys = dim.select(*[F.col(c).alias(n) for c, n in zip(right_cols, key_names)]).where(cond)
+        return F.broadcast(keys)
+    return keys_of(dim, right_cols, key_names)
+
+
 def semi_join(df: DataFrame, dim: DataFrame, left_cols: Sequence[str],
               right_cols: Sequence[str] | None = None, bound: int | None = None) -> DataFrame:
     """Rows of ``df`` whose key equals a key of ``dim``; never multiplies rows, NULL keys drop."""
     right_cols = list(right_cols or left_cols)
     alias = "_k"
     key_names = [f"_k{i}" for i in range(len(right_cols))]
-    keys = _maybe_broadcast(keys_of(dim, right_cols, key_names), bound).alias(alias)
+    keys = _key_side(dim, right_cols, key_names, bound).alias(alias)
     return df.join(keys, _condition(left_cols, key_names, alias), "left_semi")
 
 
@@ -59,7 +73,7 @@ def anti_join(df: DataFrame, dim: DataFrame, left_cols: Sequence[str],
     right_cols = list(right_cols or left_cols)
     alias = "_k"
     key_names = [f"_k{i}" for i in range(len(right_cols))]
-    keys = _maybe_broadcast(keys_of(dim, right_cols, key_names), bound).alias(alias)
+    keys = _key_side(dim, right_cols, key_names, bound).alias(alias)
     return df.join(keys, _condition(left_cols, key_names, alias), "left_anti")
 
 

@@ -43,6 +43,57 @@ def _with_file(lines: DataFrame) -> DataFrame:
     return lines if "file" in lines.columns else lines.withColumn("file", F.lit(""))
 
 
+_COMMENT_OPEN = r"^/\*[ \t]*([A-Za-z0-9_]+)"
+
+
+def tag_lines(lines: DataFrame) -> DataFrame:
+    """Mark every line with what the block rules need, in one ordered pass per file.
+
+    Adds: the name and line of the last ``value NAME`` line at or before it (``_v_name``,
+    ``_v_open``); the name and line of the last comment opening (``/* WORD``) at or before it
+    (``_c_name``, ``_c_open``); and, strictly before it, the last line holding a ``;``
+    (``_semi``), ending in ``;`` (``_semi_end``), holding a ``;`` outside quotes (``_semi_bare``)
+    and holding ``*/`` (``_c_close``). All window expressions share one partitioning and order,
+    so Spark computes them in a single window operator over one shuffle, and every dimension built
+    from the same lines reuses that shuffle.
+    """
+    # Shuffle the raw lines by file once, before any derived column: every dimension built from
+    # these lines then asks for the very same exchange, which Spark computes once and reuses.
+    lines = _with_file(lines).select("file", "line_no", "line").repartition("file")
+    line = F.col("line")
+    value_name = F.regexp_extract(line, _VALUE_OPEN, 1)
+    comment_name = F.regexp_extract(line, _COMMENT_OPEN, 1)
+    stripped = F.regexp_replace(line, r"[ \t]+$", "")
+    bare = F.regexp_replace(line, r"'[^']*'", "")
+    order = Window.partitionBy("file").orderBy("line_no")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def last_at(cond, value, frame):
+        return F.last(F.when(cond, value), ignorenulls=True).over(frame)
+
+    no = F.col("line_no")
+    return lines.select(
+        "*",
+        last_at(value_name != "", value_name, upto).alias("_v_name"),
+        last_at(value_name != "", no, upto).alias("_v_open"),
+        last_at(comment_name != "", comment_name, upto).alias("_c_name"),
+        last_at(comment_name != "", no, upto).alias("_c_open"),
+        last_at(line.contains(";"), no, before).alias("_semi"),
+        last_at(stripped.endswith(F.lit(";")), no, before).alias("_semi_end"),
+        last_at(bare.contains(";"), no, before).alias("_semi_bare"),
+        last_at(line.contains("*/"), no, before).alias("_c_close"),
+    )
+
+
+def _inside(open_col: str, close_col: str, later_only: bool = False) -> Column:
+    """True while no closing line has appeared since the opening line. The opening line's own
+    close counts unless ``later_only`` (a block closed by the first *later* line)."""
+    close, opened = F.col(close_col), F.col(open_col)
+    ended = close >= opened + 1 if later_only else close >= opened
+    return opened.isNotNull() & (close.isNull() | ~ended)
+
+
 def tag_blocks(lines: DataFrame, opens: Column, closes: Column) -> DataFrame:
     """Add ``block``: the name of the block each line belongs to, or NULL outside blocks.
 
@@ -50,32 +101,30 @@ def tag_blocks(lines: DataFrame, opens: Column, closes: Column) -> DataFrame:
     end a block (the closing line belongs to the block). Each file is one window partition.
     """
     lines = _with_file(lines)
-    upto = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("file").orderBy("line_no")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     tagged = lines.select(
         "*",
         F.last(F.when(opens.isNotNull(), F.col("line_no")), ignorenulls=True).over(upto).alias("_open_no"),
         F.last(opens, ignorenulls=True).over(upto).alias("_open_name"),
         F.last(F.when(closes, F.col("line_no")), ignorenulls=True).over(before).alias("_close_no"),
     )
-    inside = F.col("_open_no").isNotNull() & (
-        F.col("_close_no").isNull() | (F.col("_close_no") < F.col("_open_no")))
-    return tagged.withColumn("block", F.when(inside, F.col("_open_name"))).drop(
+    return tagged.withColumn("block", F.when(_inside("_open_no", "_close_no"), F.col("_open_name"))).drop(
         "_open_no", "_open_name", "_close_no")
 
 
-def _value_block(lines: DataFrame, name: str, closes: Column) -> DataFrame:
+def _value_block(tagged: DataFrame, name: str, close_col: str, later_only: bool = False) -> DataFrame:
     """Lines of value block ``name`` that look like ``CODE = LABEL``, with raw ``code``/``rhs``."""
-    opens = F.when(F.regexp_extract("line", _VALUE_OPEN, 1) == F.lit(name), F.lit(name))
-    tagged = tag_blocks(lines, opens, closes)
-    return (tagged.where((F.col("block") == F.lit(name)) & F.col("line").rlike(_ENTRY))
+    inside = (F.col("_v_name") == F.lit(name)) & _inside("_v_open", close_col, later_only)
+    return (tagged.where(inside & F.col("line").rlike(_ENTRY))
             .select("file", "line_no",
                     F.regexp_extract("line", _ENTRY, 1).alias("code"),
                     F.regexp_extract("line", _ENTRY, 2).alias("rhs")))
 
 
-def _contains_semicolon() -> Column:
-    return F.col("line").contains(";")
+def _tagged(lines: DataFrame) -> DataFrame:
+    return lines if "_v_name" in lines.columns else tag_lines(lines)
 
 
 def _not_any(col: Column, needles: tuple[str, ...]) -> Column:
@@ -91,7 +140,7 @@ def dim_country(lines: DataFrame) -> DataFrame:
     The name is the quoted label without apostrophes, trimmed. The block's first entry carries a
     description rather than a name, so it keeps only the first word of its label.
     """
-    entries = _value_block(lines, COUNTRY_BLOCK, _contains_semicolon())
+    entries = _value_block(_tagged(lines), COUNTRY_BLOCK, "_semi")
     label = trim_blanks(remove_chars(F.coalesce(quoted_text("rhs"), F.col("rhs")), "'"))
     first = Window.partitionBy("file").orderBy("line_no")
     named = entries.select(
@@ -110,9 +159,7 @@ def dim_port(lines: DataFrame) -> DataFrame:
     Entries whose city is a placeholder or whose label has no comma are left out. Apostrophes are
     removed (``O''KEEL`` reads ``OKEEL``) and case is kept as written.
     """
-    stripped = F.regexp_replace("line", r"[ \t]+$", "")
-    closes = (stripped == F.lit(";")) | stripped.endswith(F.lit(";"))
-    entries = _value_block(lines, PORT_BLOCK, closes)
+    entries = _value_block(_tagged(lines), PORT_BLOCK, "_semi_end", later_only=True)
     label = trim_blanks(remove_chars(F.coalesce(quoted_text("rhs"), F.col("rhs")), "'"))
     ports = entries.select(
         trim_blanks(remove_chars("code", "'")).alias("port_code"),
@@ -125,7 +172,7 @@ def dim_port(lines: DataFrame) -> DataFrame:
 
 def dim_mode(lines: DataFrame) -> DataFrame:
     """Travel modes: ``mode_id`` int and ``mode_name``."""
-    entries = _value_block(lines, MODE_BLOCK, _contains_semicolon())
+    entries = _value_block(_tagged(lines), MODE_BLOCK, "_semi")
     return entries.select(
         trim_blanks("code").try_cast("int").alias("mode_id"),
         trim_blanks(remove_chars(F.coalesce(quoted_text("rhs"), F.col("rhs")), "';")).alias("mode_name"))
@@ -133,7 +180,7 @@ def dim_mode(lines: DataFrame) -> DataFrame:
 
 def dim_state(lines: DataFrame) -> DataFrame:
     """States of stay: ``state_code`` and ``state_name``, including the catch-all code ``99``."""
-    entries = _value_block(lines, STATE_BLOCK, _contains_semicolon())
+    entries = _value_block(_tagged(lines), STATE_BLOCK, "_semi")
     return entries.select(
         trim_blanks(remove_chars("code", "'\t")).alias("state_code"),
         trim_blanks(remove_chars(F.coalesce(quoted_text("rhs"), F.col("rhs")), "';")).alias("state_name"))
@@ -141,10 +188,10 @@ def dim_state(lines: DataFrame) -> DataFrame:
 
 def dim_visa(lines: DataFrame) -> DataFrame:
     """Visa groups listed as ``N = NAME`` lines inside the ``/* I94VISA`` comment."""
-    opens = F.when(F.col("line").rlike(r"^/\*[ \t]*" + VISA_COMMENT + r"\b"), F.lit(VISA_COMMENT))
-    tagged = tag_blocks(lines, opens, F.col("line").contains("*/"))
+    tagged = _tagged(lines)
+    inside = (F.col("_c_name") == F.lit(VISA_COMMENT)) & _inside("_c_open", "_c_close")
     pattern = r"^[ \t]*([0-9]+)[ \t]*=[ \t]*(.*)$"
-    return (tagged.where((F.col("block") == F.lit(VISA_COMMENT)) & F.col("line").rlike(pattern))
+    return (tagged.where(inside & F.col("line").rlike(pattern))
             .select(F.regexp_extract("line", pattern, 1).try_cast("int").alias("visa_id"),
                     trim_blanks(remove_chars(F.regexp_extract("line", pattern, 2), "'"))
                     .alias("visa_type")))
@@ -181,12 +228,11 @@ def block_entries(lines: DataFrame) -> DataFrame:
     dropped. Placeholder labels are kept.
     """
     outside_quotes = F.regexp_replace("line", r"'[^']*'", "")
-    opens = F.when(F.regexp_extract("line", _VALUE_OPEN, 1) != F.lit(""),
-                   F.regexp_extract("line", _VALUE_OPEN, 1))
-    tagged = tag_blocks(lines, opens, outside_quotes.contains(";"))
+    tagged = _tagged(lines)
     is_comment = F.col("line").rlike(r"^[ \t]*/\*")
-    entries = tagged.where(F.col("block").isNotNull() & outside_quotes.contains("=") & ~is_comment
-                           & F.col("line").rlike(_UNQUOTED_EQ))
+    entries = (tagged.where(_inside("_v_open", "_semi_bare") & outside_quotes.contains("=")
+                            & ~is_comment & F.col("line").rlike(_UNQUOTED_EQ))
+               .withColumn("block", F.col("_v_name")))
     code = trim_blanks(remove_chars(F.regexp_extract("line", _UNQUOTED_EQ, 1), "'"))
     rhs = F.regexp_extract("line", _UNQUOTED_EQ, 2)
     label = F.when(rhs.rlike(_FIRST_QUOTED),
@@ -208,22 +254,27 @@ class CodeBook:
     def bound(self) -> int:
         return self.lines.count()
 
+    @cached_property
+    def tagged(self) -> DataFrame:
+        """The lines with block marks; shared by every dimension below."""
+        return tag_lines(self.lines)
+
     @cached_property
     def country(self) -> DataFrame:
-        return dim_country(self.lines)
+        return dim_country(self.tagged)
 
     @cached_property
     def port(self) -> DataFrame:
-        return dim_port(self.lines)
+        return dim_port(self.tagged)
 
     @cached_property
     def mode(self) -> DataFrame:
-        return dim_mode(self.lines)
+        return dim_mode(self.tagged)
 
     @cached_property
     def state(self) -> DataFrame:
-        return dim_state(self.lines)
+        return dim_state(self.tagged)
 
     @cached_property
     def visa(self) -> DataFrame:
-        return dim_visa(self.lines)
+        return dim_visa(self.tagged)

@@ -244,8 +244,17 @@ class Warehouse:
     def fact_clean(self) -> DataFrame:
         return clean_fact(self.inputs.arrivals, self.codebook)
 
+    def gate_keys(self) -> dict[str, DataFrame]:
+        """The dimensions as the gate needs them. Demographic state codes are the state codes of
+        demographic rows that pass the state filter, which is what the demographic dimension's
+        keys are; taking them directly spares the gate the city-level pivot."""
+        dims = self.dimensions()
+        dims["demographic"] = semi_join(self.inputs.demographics.select("state_code"),
+                                        self.codebook.state, ["state_code"], ["state_code"], self.bound)
+        return dims
+
     @cached_property
     def fact(self) -> DataFrame:
         """The gated fact: clean rows that match every dimension."""
-        return gate_fact(self.fact_clean, self.dimensions(), self.bound,
+        return gate_fact(self.fact_clean, self.gate_keys(), self.bound,
                          already_checked=("port", "country", "mode", "visa"))
