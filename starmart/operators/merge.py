@@ -6,10 +6,13 @@ with very many versions is reduced inside each task before the shuffle instead o
 one window partition. Remaining ties are broken by the row's own values, so the result does not
 depend on input order, and merging the same rows again changes nothing.
 
-``KeyedTable`` is a stored table keyed by a column that is replaced by such merges. Each merge writes
-a complete new snapshot under its own folder and then appends one row to a small commit log; readers
-take the newest committed snapshot. A merge stopped at any point leaves the previous snapshot
-current, and rerunning it gives the same table.
+``KeyedTable`` is a stored table with one row per key, updated by such merges. Rows live in buckets
+(a hash of the key), and a merge rewrites only the buckets its incoming rows fall into: it reads
+their current files, keeps the latest version per key, writes the result as new bucket folders and
+then appends one row per rewritten bucket to a small commit log. Readers take each bucket's newest
+committed folder. A merge stopped at any point leaves every bucket at its previous folder, and
+rerunning it gives the same table; untouched buckets are never read or rewritten, so the cost of a
+merge follows the size of its input, not of the table.
 """
 
 from __future__ import annotations
@@ -32,54 +35,72 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
     return best.select([F.col("_best._row").getField(c).alias(c) for c in cols])
 
 
+BUCKET = "kt_bucket"
+
+
 class KeyedTable:
-    """A stored table with one row per key, updated by keep-the-latest merges."""
+    """A stored table with one row per key, updated by keep-the-latest merges bucket by bucket."""
 
     def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: Sequence[Column],
-                 ddl_schema=None, partitions: int | None = None):
+                 buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.order = list(order)
-        self.schema = ddl_schema
-        self.partitions = partitions
+        self.buckets = buckets
 
     @property
     def _log(self) -> str:
         return f"{self.path}/_commits"
 
-    def _current_snapshot(self) -> str | None:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _folders(self) -> dict[int, str]:
+        """Newest committed folder of each bucket (one small row per bucket)."""
         try:
             log = self.spark.read.parquet(self._log)
         except Exception as exc:  # a table never merged into has no log yet
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
+                return {}
             raise
-        row = log.orderBy(F.col("committed_at").desc(), F.col("snapshot").desc()).select(
-            "snapshot").first()
-        return None if row is None else row["snapshot"]
-
-    def read(self) -> DataFrame | None:
-        """The newest committed snapshot, or None when nothing was merged yet."""
-        snap = self._current_snapshot()
-        if snap is None:
+        latest = log.groupBy("bucket").agg(
+            F.max_by("folder", F.struct("committed_at", "version")).alias("folder"))
+        return {r["bucket"]: r["folder"] for r in latest.collect()}
+
+    def read(self, schema=None) -> DataFrame | None:
+        """The table as of the last committed merge, or None when nothing was merged yet."""
+        folders = self._folders()
+        if not folders:
             return None
         reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(f"{self.path}/{snap}")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*sorted(folders.values()))
 
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Merge ``incoming`` rows: per key, keep the greatest of the stored and incoming versions."""
-        current = self.read()
-        rows = incoming if current is None else current.unionByName(incoming)
-        merged = latest_per_key(rows, self.key, self.order)
-        if self.partitions:
-            keys = [self.key] if isinstance(self.key, str) else list(self.key)
-            merged = merged.repartition(self.partitions, *keys)
-        snapshot = f"snapshot-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(f"{self.path}/{snapshot}")
-        commit = self.spark.range(1).select(
-            F.lit(snapshot).alias("snapshot"), F.current_timestamp().alias("committed_at"))
-        commit.write.mode("append").parquet(self._log)
-        return self.read()
+        incoming = incoming.persist()
+        try:
+            tagged = incoming.withColumn(BUCKET, self._bucket())
+            touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+            if not touched:
+                return self.read(incoming.schema)
+            current = self._folders()
+            paths = [current[b] for b in touched if b in current]
+            rows = tagged
+            if paths:
+                stored = self.spark.read.schema(incoming.schema).parquet(*paths)
+                rows = stored.withColumn(BUCKET, self._bucket()).unionByName(tagged)
+            merged = latest_per_key(rows, [*self.keys, BUCKET], self.order)
+            version = uuid.uuid4().hex
+            target = f"{self.path}/v-{version}"
+            merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+            commits = self.spark.createDataFrame(
+                [(b, f"{target}/{BUCKET}={b}", version) for b in touched],
+                "bucket int, folder string, version string",
+            ).withColumn("committed_at", F.current_timestamp())
+            commits.write.mode("append").parquet(self._log)
+        finally:
+            incoming.unpersist()
+        return self.read(incoming.schema)

@@ -101,3 +101,16 @@ def test_streaming_dedupe_and_counts_match_batch(spark, scratch, tables_dir):
     # Rerunning with nothing new neither loses nor double-counts.
     again = stream_port_day_counts(spark, src, cb, f"{scratch}/counts", f"{scratch}/counts_ckpt")
     assert compare(again, batch.toPandas()) == []
+
+
+def test_small_merge_rewrites_only_its_bucket(spark, scratch):
+    df = versions(spark)
+    table = KeyedTable(spark, f"{scratch}/keyed", "cicid", amendment_order(), buckets=8)
+    table.merge(df)
+    before = table._folders()
+    table.merge(frame(spark, [arrival(cicid=1.0, dtadfile="20160420", depdate=20580.0)]))
+    after = table._folders()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    got = {r["cicid"]: r["dtadfile"] for r in table.read().collect()}
+    assert got == {1.0: "20160420", 2.0: "20160402", 3.0: "20160402"}
