@@ -467,3 +467,20 @@ def forecast_port_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def predict_departure_recorded(spark: SparkSession, root: str) -> DataFrame:
     """Open arrival records scored by the likelihood that a departure will be recorded."""
     return M.predict_departure_recorded(read_input(spark, root, "arrivals"))
+
+
+# --- further reports ------------------------------------------------------------------------------
+
+def arrivals_by_visapost(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per issuing office and visa group, with the number of ports used."""
+    return R.arrivals_by_visapost(_wh(spark, root).fact)
+
+
+def stay_length_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Stays and open records per country of residence."""
+    return R.stay_length_by_country(_wh(spark, root).fact)
+
+
+def late_records_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Clean records that arrived before their reporting month, per port and lateness band."""
+    return R.late_records_by_port(_wh(spark, root).fact_clean)

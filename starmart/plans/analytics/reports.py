@@ -306,3 +306,41 @@ def sample_by_month(fact: DataFrame, fraction: float = 0.01, seed: int = 2016) -
     represented in proportion). The seed fixes the draw per input split, so a rerun over the same
     stored input gives the same sample."""
     return fact.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def arrivals_by_visapost(fact: DataFrame) -> DataFrame:
+    """Arrivals per issuing office (NULL its own group) and visa group, with the ports they used."""
+    return fact.groupBy("visapost", "code_visa").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.countDistinct("code_port").alias("ports"))
+
+
+def stay_length_by_country(fact: DataFrame) -> DataFrame:
+    """Per country of residence: records, open records, stays (departure on or after arrival) and
+    mean and longest stay in days."""
+    arr, dep = F.col("arrival_date"), F.col("departure_date")
+    length = F.when(dep >= arr, F.datediff(dep, arr))
+    return fact.groupBy("code_country_origin").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(dep.isNull()).alias("open_records"),
+        F.count_if(dep >= arr).alias("stays"),
+        F.avg(length).alias("avg_days"),
+        F.max(length).cast("int").alias("max_days"))
+
+
+# Lateness bands of records that arrived before their reporting month, in days: (label, low, high).
+LATENESS_BANDS = (("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("over 90", 91, None))
+
+
+def late_records_by_port(fact_clean: DataFrame) -> DataFrame:
+    """Clean records that arrived before their file's reporting month, per port and lateness band:
+    the records a reload of past months would have to revisit."""
+    period = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+    days = F.datediff(period, F.col("arrival_date"))
+    band = None
+    for label, low, high in reversed(LATENESS_BANDS):
+        cond = days >= low if high is None else days.between(low, high)
+        band = F.when(cond, F.lit(label)) if band is None else F.when(cond, F.lit(label)).otherwise(band)
+    late = fact_clean.where(F.col("arrival_date").isNotNull() & F.col("year").isNotNull()
+                            & F.col("month").between(1, 12) & (days > 0))
+    return late.groupBy("code_port", band.alias("lateness")).agg(
+        F.count(F.lit(1)).alias("records"), F.max(days).cast("int").alias("max_days_before"))
