@@ -20,7 +20,12 @@ from pyspark.sql import types as T
 from starmart import schemas
 
 
-def _decode_files(ddl_names: list[str], numeric: set[str], encoding: str, chunk_rows: int):
+def _pandas_sas_chunks(handle, encoding: str, chunk_rows: int):
+    """Chunks of a SAS7BDAT file decoded by pandas."""
+    return pd.read_sas(handle, format="sas7bdat", encoding=encoding, chunksize=chunk_rows)
+
+
+def _decode_files(ddl_names: list[str], numeric: set[str], encoding: str, chunk_rows: int, decoder):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
@@ -28,9 +33,7 @@ def _decode_files(ddl_names: list[str], numeric: set[str], encoding: str, chunk_
             for path in batch["path"]:
                 filesystem, inner = fs.FileSystem.from_uri(path)
                 with filesystem.open_input_file(inner) as handle:
-                    reader = pd.read_sas(handle, format="sas7bdat", encoding=encoding,
-                                         chunksize=chunk_rows)
-                    for chunk in reader:
+                    for chunk in decoder(handle, encoding, chunk_rows):
                         chunk = chunk.reindex(columns=ddl_names)
                         for c in ddl_names:
                             if c in numeric:
@@ -42,13 +45,17 @@ def _decode_files(ddl_names: list[str], numeric: set[str], encoding: str, chunk_
 
 
 def read_sas(spark: SparkSession, paths: str | list[str], ddl: str = schemas.ARRIVALS_DDL,
-             encoding: str = "ISO-8859-1", chunk_rows: int = 100_000) -> DataFrame:
-    """Rows of the SAS7BDAT files at ``paths`` with the columns and types of ``ddl``."""
+             encoding: str = "ISO-8859-1", chunk_rows: int = 100_000, decoder=_pandas_sas_chunks) -> DataFrame:
+    """Rows of the SAS7BDAT files at ``paths`` with the columns and types of ``ddl``.
+
+    ``decoder(handle, encoding, chunk_rows)`` yields pandas chunks of one open file; the default is
+    pandas' SAS reader. Columns missing from a file come out NULL; extra columns are dropped.
+    """
     schema = schemas.schema_of(ddl)
     numeric = {f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)}
     files = spark.read.format("binaryFile").load(paths).select("path")
-    files = files.repartition(F.col("path"))
+    files = files.repartition(F.col("path"))  # one task per file
     decoded = files.mapInPandas(
-        _decode_files([f.name for f in schema.fields], numeric, encoding, chunk_rows), schema)
+        _decode_files([f.name for f in schema.fields], numeric, encoding, chunk_rows, decoder), schema)
     return decoded.select(*[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in numeric
                             else F.col(c) for c in schema.fieldNames()])

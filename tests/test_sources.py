@@ -55,3 +55,28 @@ def test_temperatures_are_typed(spark, scratch):
 def test_arrivals_are_staged_unchanged(spark, tables_dir, scratch):
     staged = I.ingest_arrivals(spark, f"{tables_dir}/arrivals.parquet", f"{scratch}/staged")
     assert compare(staged, read_input(spark, tables_dir, "arrivals").toPandas()) == []
+
+
+def test_sas_reader_plumbing_with_a_stand_in_decoder(spark, tables_dir, scratch):
+    """The executor-side reader lists files, decodes each in chunks and types the columns; a CSV
+    decoder stands in for the SAS one because no SAS file can be written here."""
+    import pandas as pd
+
+    from starmart.sources.sas import read_sas
+
+    raw = read_input(spark, tables_dir, "arrivals").limit(50).toPandas()
+    raw.loc[0, "depdate"] = float("nan")
+    raw.iloc[:25].to_csv(f"{scratch}/m1.sas7bdat", index=False)
+    raw.iloc[25:].drop(columns=["occup"]).to_csv(f"{scratch}/m2.sas7bdat", index=False)
+
+    def csv_chunks(handle, encoding, chunk_rows):
+        return pd.read_csv(handle, chunksize=chunk_rows, encoding=encoding,
+                           dtype={c: str for c in raw.columns if raw[c].dtype == object})
+
+    got = read_sas(spark, [f"{scratch}/m1.sas7bdat", f"{scratch}/m2.sas7bdat"], chunk_rows=10,
+                   decoder=csv_chunks)
+    assert got.columns == schemas.column_names(schemas.ARRIVALS_DDL)
+    rows = got.collect()
+    assert len(rows) == 50
+    assert sum(r["depdate"] is None for r in rows) == int(raw["depdate"].isna().sum())
+    assert sum(r["occup"] is None for r in rows) >= 25
