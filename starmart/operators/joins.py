@@ -29,10 +29,13 @@ def keys_of(dim: DataFrame, columns: Sequence[str], names: Sequence[str] | None
     return dim.select(*cols).where(cond).distinct()
 
 
-def _maybe_broadcast(keys: DataFrame, bound: int | None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, bound: int | None) -> DataFrame:
+    """``df`` marked for broadcast when its stated row bound is known and under the limit;
+    otherwise unchanged, leaving the join strategy to Spark's planner."""
     if bound is not None and bound <= BROADCAST_ROW_LIMIT:
-        return F.broadcast(keys)
-    return keys
+        return F.broadcast(df)
+    return df
+
 
 
 def _condition(left_cols: Sequence[str], right_cols: Sequence[str], alias: str) -> Column:
@@ -85,7 +88,7 @@ def with_match_flag(df: DataFrame, dim: DataFrame, left_cols: Sequence[str],
     """
     key_names = [f"_{flag}_k{i}" for i in range(len(right_cols))]
     keys = keys_of(dim, right_cols, key_names).withColumn(f"_{flag}_hit", F.lit(True))
-    keys = _maybe_broadcast(keys, bound)
+    keys = bounded_broadcast(keys, bound)
     cond = None
     for lc, kn in zip(left_cols, key_names):
         term = F.col(lc) == F.col(kn)

@@ -2,8 +2,13 @@
 
 Every report aggregates the fact first (Spark's partial aggregation combines rows inside each task,
 so a port or state holding a large share of all rows is reduced before the shuffle) and only then
-joins names, ranks or shares onto the small aggregated result. Dimension lookups join bounded,
-code-book-sized tables by broadcast. Window functions only ever run over aggregated rows.
+joins names, ranks or shares onto the small aggregated result. Those joins meet aggregated rows on
+both sides, so they are left to Spark's planner, which broadcasts a side only when its measured or
+estimated size is under the broadcast threshold. Window functions only ever run over aggregated
+rows.
+
+The reports take DataFrames, so they run as well over the stored warehouse (see
+``starmart.plans.warehouse.build.read_table``), where filters on arrival dates prune day folders.
 """
 
 from __future__ import annotations
@@ -17,9 +22,9 @@ from starmart.operators.ranking import dense_share, rank_within
 
 
 def _lookup(df: DataFrame, dim: DataFrame, left: str, right: str, cols: list[str]) -> DataFrame:
-    """Left join of names from a code-book-sized dimension (broadcast, keys made unique first)."""
+    """Left join of names from a dimension (keys made unique first, so rows never multiply)."""
     names = dim.select(F.col(right).alias("_key"), *cols).dropDuplicates(["_key"])
-    return df.join(F.broadcast(names), df[left] == names["_key"], "left").drop("_key")
+    return df.join(names, df[left] == names["_key"], "left").drop("_key")
 
 
 def arrivals_by_country_month(fact: DataFrame, countries: DataFrame) -> DataFrame:
@@ -159,7 +164,7 @@ def state_population_correlation(per_capita: DataFrame) -> DataFrame:
 def _port_month_pairs(fact: DataFrame, temperature: DataFrame) -> DataFrame:
     counts = (fact.groupBy("code_port", "arrival_month").agg(F.count(F.lit(1)).alias("arrivals")))
     temps = temperature.select(F.col("port_code"), F.col("month"), "avg_temperature")
-    return counts.join(F.broadcast(temps), (counts["code_port"] == temps["port_code"])
+    return counts.join(temps, (counts["code_port"] == temps["port_code"])
                        & (counts["arrival_month"] == temps["month"]), "inner")
 
 
@@ -176,7 +181,7 @@ def arrivals_by_temperature_band(fact: DataFrame, temperature: DataFrame) -> Dat
     """Arrivals by the port's mean temperature in the arrival month, in five-degree bands."""
     counts = (fact.groupBy("code_port", "arrival_month").agg(F.count(F.lit(1)).alias("arrivals")))
     temps = temperature.select("port_code", "month", "avg_temperature")
-    joined = counts.join(F.broadcast(temps), (counts["code_port"] == temps["port_code"])
+    joined = counts.join(temps, (counts["code_port"] == temps["port_code"])
                          & (counts["arrival_month"] == temps["month"]), "inner")
     band = (F.floor(F.col("avg_temperature") / 5) * 5).cast("int")
     return joined.groupBy(band.alias("band")).agg(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_parts, parse_date_strict, sas_date
 from starmart.functions.numeric import round_half_even, to_int
-from starmart.operators.joins import semi_join, with_match_flag
+from starmart.operators.joins import bounded_broadcast, semi_join, with_match_flag
 from starmart.plans.codebook import CodeBook
 from starmart.sources.tables import RawInputs
 
@@ -90,9 +90,7 @@ def dim_temperature(readings: DataFrame, ports: DataFrame, bound: int | None = N
     monthly = (valid_temperatures(readings)
                .groupBy(F.upper("city").alias("city_key"), F.month("date").alias("month"))
                .agg(F.avg("average_temperature").alias("mean")))
-    port_side = ports.select("port_code", "port_city")
-    if bound is not None:
-        port_side = F.broadcast(port_side)
+    port_side = bounded_broadcast(ports.select("port_code", "port_city"), bound)
     joined = monthly.join(port_side, monthly["city_key"] == port_side["port_city"], "inner")
     return joined.select("port_code", F.col("month").cast("int").alias("month"),
                          round_half_even("mean", 2).alias("avg_temperature"))
