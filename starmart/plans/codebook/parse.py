@@ -94,26 +94,6 @@ def _inside(open_col: str, close_col: str, later_only: bool = False) -> Column:
     return opened.isNotNull() & (close.isNull() | ~ended)
 
 
-def tag_blocks(lines: DataFrame, opens: Column, closes: Column) -> DataFrame:
-    """Add ``block``: the name of the block each line belongs to, or NULL outside blocks.
-
-    ``opens`` gives a block name on opening lines and NULL elsewhere; ``closes`` is true on lines that
-    end a block (the closing line belongs to the block). Each file is one window partition.
-    """
-    lines = _with_file(lines)
-    order = Window.partitionBy("file").orderBy("line_no")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    tagged = lines.select(
-        "*",
-        F.last(F.when(opens.isNotNull(), F.col("line_no")), ignorenulls=True).over(upto).alias("_open_no"),
-        F.last(opens, ignorenulls=True).over(upto).alias("_open_name"),
-        F.last(F.when(closes, F.col("line_no")), ignorenulls=True).over(before).alias("_close_no"),
-    )
-    return tagged.withColumn("block", F.when(_inside("_open_no", "_close_no"), F.col("_open_name"))).drop(
-        "_open_no", "_open_name", "_close_no")
-
-
 def _value_block(tagged: DataFrame, name: str, close_col: str, later_only: bool = False) -> DataFrame:
     """Lines of value block ``name`` that look like ``CODE = LABEL``, with raw ``code``/``rhs``."""
     inside = (F.col("_v_name") == F.lit(name)) & _inside("_v_open", close_col, later_only)

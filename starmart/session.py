@@ -20,12 +20,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "starmart", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  advisory_partition_size: str = "128m") -> SparkSession:
     """Return a session with the settings the jobs are written for.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed ones at run time, so a
-    hot port or state code does not leave one straggler task. Timestamps are pinned to UTC. The web
-    UI is off: batch jobs do not need it.
+    hot port or state code does not leave one straggler task; ``advisory_partition_size`` is the
+    size it aims for. ``shuffle_partitions`` is the starting partition count before coalescing; for
+    very large inputs set it so that input size divided by it is near the advisory size (and set it
+    before a streaming job first runs: its state keeps the partition count of that first run).
+    Streaming state lives in RocksDB, so the dedupe job's state can outgrow memory. Timestamps are
+    pinned to UTC. The web UI is off: batch jobs do not need it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +41,9 @@ def build_session(app_name: str = "starmart", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_size)
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:

@@ -17,8 +17,6 @@ from its checkpoint without losing or repeating records.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -130,7 +128,3 @@ def stream_dedupe_records(spark: SparkSession, source: str, sink_path: str, chec
     _finish(query)
     return spark.read.schema(schemas.schema_of(schemas.ARRIVALS_DDL)).parquet(sink_path)
 
-
-def default_paths(root: str, name: str) -> tuple[str, str]:
-    """Sink and checkpoint folders of job ``name`` under ``root``."""
-    return os.path.join(root, name, "table"), os.path.join(root, name, "checkpoint")

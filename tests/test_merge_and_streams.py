@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from starmart import schemas
 from starmart.operators.merge import KeyedTable, latest_per_key
 from starmart.plans.records.arrivals import amendment_order, latest_versions, merge_arrival_amendments
 from starmart.sources.tables import read_input
