@@ -21,7 +21,8 @@ def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ",",
     """
     reader = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
               .option("escape", '"').option("multiLine", False).option("mode", "FAILFAST")
-              .option("enforceSchema", False))
+              .option("enforceSchema", False).option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     df = reader.csv(path)
@@ -32,8 +33,12 @@ def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ",",
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",",
                     header_names: Mapping[str, str] | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as delimited text with a header, renaming columns by ``header_names``."""
+    """Write ``df`` as delimited text with a header, renaming columns by ``header_names``.
+
+    Spaces at either end of a value are kept (Spark's writer trims them unless told otherwise).
+    """
     if header_names:
         df = df.select([F.col(c).alias(header_names.get(c, c)) for c in df.columns])
     (df.write.mode(mode).option("header", True).option("sep", sep).option("quote", '"')
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -80,3 +80,15 @@ def test_sas_reader_plumbing_with_a_stand_in_decoder(spark, tables_dir, scratch)
     assert len(rows) == 50
     assert sum(r["depdate"] is None for r in rows) == int(raw["depdate"].isna().sum())
     assert sum(r["occup"] is None for r in rows) >= 25
+
+
+def test_delimited_round_trip_keeps_edge_spaces_separators_and_nulls(spark, scratch):
+    rows = [("Alder ", " Alpha", "a;b", None), ("Birch", "", 'say "hi"', "x")]
+    df = spark.createDataFrame(rows, "city string, state string, note string, extra string")
+    write_delimited(df, f"{scratch}/csv", sep=";")
+    from starmart.sources.delimited import read_delimited
+
+    back = read_delimited(spark, f"{scratch}/csv", sep=";", columns=df.columns)
+    got = sorted(tuple(r) for r in back.collect())
+    assert got[0][:3] == ("Alder ", " Alpha", "a;b") and got[0][3] is None
+    assert got[1][0] == "Birch" and got[1][2] == 'say "hi"'
