@@ -252,3 +252,9 @@ def incremental_load(inputs: RawInputs, warehouse: str,
     for year, month in (months if months is not None else reporting_months(inputs.arrivals)):
         load_month(inputs, wh.codebook, dims, fact_path, year, month)
     return read_loaded_fact(spark, fact_path)
+
+
+def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The nine stored tables by name, read back with their declared schemas, for running reports
+    over the stored warehouse instead of rebuilding it."""
+    return {name: read_table(spark, warehouse, name) for name in TABLE_NAMES}

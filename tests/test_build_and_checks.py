@@ -81,3 +81,32 @@ def test_incremental_load_in_any_order_with_reloads_equals_the_gated_fact(spark,
         B.load_month(inputs, wh.codebook, dims, fact_path, year, month)
     loaded = B.read_loaded_fact(spark, fact_path)
     assert compare(loaded, wh.fact.toPandas()) == []
+
+
+def test_rerun_after_a_partial_month_leaves_one_copy(spark, tables_dir, scratch):
+    inputs = read_inputs(spark, tables_dir)
+    wh = Warehouse(inputs)
+    dims = B.write_dimensions(wh, scratch)
+    fact_path = B.table_dir(scratch, B.FACT_NAME)
+    (first_year, first_month), *rest = B.reporting_months(inputs.arrivals)
+    for year, month in rest:
+        B.load_month(inputs, wh.codebook, dims, fact_path, year, month)
+    # A stopped load of the first month: only part of its rows reached storage.
+    month_rows = wh.fact.where((F.col("year") == first_year) & (F.col("month") == first_month))
+    partial = month_rows.where(F.pmod(F.col("cicid"), F.lit(3)) == 0)
+    from starmart.sources.sinks import write_partitioned
+
+    write_partitioned(partial, fact_path, B.LOAD_PARTITIONS, dynamic=True)
+    B.load_month(inputs, wh.codebook, dims, fact_path, first_year, first_month)
+    assert compare(B.read_loaded_fact(spark, fact_path), wh.fact.toPandas()) == []
+
+
+def test_reports_run_over_the_stored_warehouse(spark, tables_dir, built):
+    from starmart.plans.analytics import reports as R
+
+    out, _ = built
+    tables = B.stored_tables(spark, out)
+    stored = R.arrivals_by_country_month(tables["immigration"], tables["country"])
+    wh = Warehouse(read_inputs(spark, tables_dir))
+    fresh = R.arrivals_by_country_month(wh.fact, wh.codebook.country)
+    assert compare(stored, fresh.toPandas()) == []
