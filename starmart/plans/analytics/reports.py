@@ -223,12 +223,21 @@ def month_over_month_by_port(fact: DataFrame) -> DataFrame:
 def running_total_by_day(fact: DataFrame) -> DataFrame:
     """Daily arrivals and the running total over all days up to each one.
 
-    The running total runs over one row per day, so its single ordered window partition holds a few
-    thousand rows at most, whatever the size of the fact.
+    The running sum is taken within each year (one window partition per year of days), and each
+    year is offset by the total of all earlier years, computed over one row per year. No window
+    ever orders more than a year of daily rows.
     """
-    daily = fact.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("arrivals"))
-    w = Window.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("cumulative", F.sum("arrivals").over(w).cast("bigint"))
+    daily = (fact.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("arrivals"))
+             .withColumn("_year", F.year("arrival_date")))
+    within = F.sum("arrivals").over(Window.partitionBy("_year").orderBy("arrival_date")
+                                    .rowsBetween(Window.unboundedPreceding, 0))
+    yearly = daily.groupBy("_year").agg(F.sum("arrivals").alias("_total"))
+    before = F.sum("_total").over(Window.orderBy(F.col("_year").asc_nulls_first())
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = yearly.select("_year", F.coalesce(before, F.lit(0)).alias("_offset"))
+    joined = daily.withColumn("_within", within).join(offsets, daily["_year"].eqNullSafe(offsets["_year"]))
+    return joined.select("arrival_date", "arrivals",
+                         (F.col("_within") + F.col("_offset")).cast("bigint").alias("cumulative"))
 
 
 def port_rank_within_state(fact: DataFrame) -> DataFrame:
