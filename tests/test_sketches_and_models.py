@@ -107,3 +107,21 @@ def test_departure_scores_are_probabilities_for_open_records(spark, tables_dir):
 
     scored = M.predict_departure_recorded(read_input(spark, tables_dir, "arrivals")).toPandas()
     assert len(scored) > 0 and scored["score"].between(0, 1).all()
+
+
+def test_departure_model_is_no_worse_than_the_base_rate_on_held_out_records(spark, tables_dir):
+    from pyspark.ml.functions import vector_to_array
+
+    from starmart.sources.tables import read_input
+
+    model, _, test = M.fit_departure_model(read_input(spark, tables_dir, "arrivals"))
+    held = (model.transform(test).select("label", vector_to_array("probability")[1].alias("p"))
+            .toPandas())
+    base = held["label"].mean()
+    eps = 1e-6
+
+    def log_loss(p):
+        p = np.clip(p, eps, 1 - eps)
+        return float(-(held["label"] * np.log(p) + (1 - held["label"]) * np.log(1 - p)).mean())
+
+    assert log_loss(held["p"].to_numpy()) <= log_loss(np.full(len(held), base)) + 0.02
