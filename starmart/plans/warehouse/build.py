@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart import schemas
 from starmart.operators.joins import anti_join
 from starmart.plans.codebook import CodeBook
-from starmart.plans.warehouse.model import FOREIGN_KEYS, Warehouse, clean_fact, gate_fact
+from starmart.plans.warehouse.model import (
+    FOREIGN_KEYS, Warehouse, clean_fact, gate_fact, stage_counts,
+)
 from starmart.sources.sinks import read_stored, write_partitioned, write_table
 from starmart.sources.tables import RawInputs
 
@@ -133,17 +135,26 @@ def check_foreign_keys(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per foreign key of the fact: distinct fact key values with no equal dimension key.
 
     A NULL key counts as one value and never matches; a missing dimension matches nothing and a
-    missing fact has no keys. Fact keys are made distinct (a partial aggregate) before they meet the
-    dimension, so only distinct values are joined.
+    missing fact has no keys. The fact is read once: each row is unpivoted into one (relation, key)
+    row per foreign key, keys as text (codes and months convert exactly), made distinct by a
+    partial aggregate, and anti-joined in one pass against the dimensions' keys tagged the same way.
     """
+    def key_row(label: str, cols) -> Column:
+        parts = [F.col(c).cast("string") for c in cols] + [F.lit("")] * (2 - len(cols))
+        return F.struct(F.lit(label).alias("relation"), parts[0].alias("k1"), parts[1].alias("k2"))
+
     fact = _read_or_empty(spark, warehouse, FACT_NAME)
-    rows = []
-    for fact_cols, dim, dim_cols, label in FOREIGN_KEYS:
-        keys = fact.select(*fact_cols).distinct()
-        orphans = anti_join(keys, _read_or_empty(spark, warehouse, dim), list(fact_cols), list(dim_cols))
-        rows.append(orphans.agg(F.count(F.lit(1)).alias("orphan_keys"))
-                    .select(F.lit(label).alias("relation"), "orphan_keys"))
-    return _union_all(rows).withColumn("passed", F.col("orphan_keys") == 0)
+    fact_keys = (fact.select(F.explode(F.array(*[key_row(label, fc) for fc, _, _, label in FOREIGN_KEYS]))
+                             .alias("r")).select("r.*").distinct())
+    dim_keys = _union_all(
+        _read_or_empty(spark, warehouse, dim).select(key_row(label, dc).alias("r")).select("r.*")
+        for _, dim, dc, label in FOREIGN_KEYS)
+    orphans = (anti_join(fact_keys, dim_keys, ["relation", "k1", "k2"])
+               .groupBy("relation").agg(F.count(F.lit(1)).alias("orphan_keys")))
+    relations = spark.createDataFrame([(label,) for *_, label in FOREIGN_KEYS], "relation string")
+    out = relations.join(orphans, "relation", "left").select(
+        "relation", F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys"))
+    return out.withColumn("passed", F.col("orphan_keys") == 0)
 
 
 def check_unique_keys(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -194,12 +205,12 @@ def source_count_reconciliation(wh: Warehouse, warehouse: str) -> DataFrame:
     fact read back.
     """
     spark = wh.inputs.arrivals.sparkSession
-    stages = [("raw", wh.inputs.arrivals), ("clean", wh.fact_clean), ("gated", wh.fact),
-              ("stored", read_table(spark, warehouse, FACT_NAME))]
-    counts = _union_all(
-        df.agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(stage).alias("stage"), F.lit(i).alias("_pos"), "row_count")
-        for i, (stage, df) in enumerate(stages))
+    built = stage_counts(wh).select(F.explode(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.lit(i).alias("_pos"), F.col(stage).alias("row_count"))
+        for i, stage in enumerate(("raw", "clean", "gated"))])).alias("s")).select("s.*")
+    stored = (read_table(spark, warehouse, FACT_NAME).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit("stored").alias("stage"), F.lit(3).alias("_pos"), "row_count"))
+    counts = built.unionByName(stored)
     prev = F.lag("row_count").over(Window.orderBy("_pos"))
     dropped = F.coalesce(prev - F.col("row_count"), F.lit(0)).cast("bigint")
     out = counts.withColumn("dropped", dropped)

@@ -256,3 +256,35 @@ class Warehouse:
         """The gated fact: clean rows that match every dimension."""
         return gate_fact(self.fact_clean, self.gate_keys(), self.bound,
                          already_checked=("port", "country", "mode", "visa"))
+
+
+def stage_counts(wh: "Warehouse") -> DataFrame:
+    """One row: ``raw``, ``clean`` and ``gated`` row counts of the arrival build, from one scan.
+
+    Each record gets a match flag per code set (left joins against broadcast key sets), and the
+    three counts are conditional counts over the flags, so the arrival records are read once
+    instead of once per stage.
+    """
+    typed = typed_arrivals(wh.inputs.arrivals).select(
+        "code_port", "code_state", "code_visa", "code_mode", "code_country_origin",
+        "code_country_city", "arrival_month")
+    keys = wh.gate_keys()
+    b = wh.bound
+    checks = [
+        ("port", ["code_port"], keys["port"], ["port_code"], b),
+        ("cit", ["code_country_city"], keys["country"], ["country_code"], b),
+        ("res", ["code_country_origin"], keys["country"], ["country_code"], b),
+        ("mode", ["code_mode"], keys["mode"], ["mode_id"], b),
+        ("visa", ["code_visa"], keys["visa"], ["visa_id"], b),
+        ("demo", ["code_state"], keys["demographic"], ["state_code"], b),
+        ("airport", ["code_port"], keys["airport"], ["iata_code"], b),
+        ("temp", ["code_port", "arrival_month"], keys["temperature"], ["port_code", "month"], b * 12),
+        ("state", ["code_state"], keys["state"], ["state_code"], b),
+    ]
+    flagged = typed
+    for name, left, dim, right, bound in checks:
+        flagged = with_match_flag(flagged, dim, left, right, f"_ok_{name}", bound)
+    clean = F.col("_ok_port") & F.col("_ok_cit") & F.col("_ok_res") & F.col("_ok_mode") & F.col("_ok_visa")
+    gated = clean & F.col("_ok_demo") & F.col("_ok_airport") & F.col("_ok_temp") & F.col("_ok_state")
+    return flagged.agg(F.count(F.lit(1)).alias("raw"), F.count_if(clean).alias("clean"),
+                       F.count_if(gated).alias("gated"))
