@@ -39,7 +39,12 @@ BUCKET = "kt_bucket"
 
 
 class KeyedTable:
-    """A stored table with one row per key, updated by keep-the-latest merges bucket by bucket."""
+    """A stored table with one row per key, updated by keep-the-latest merges bucket by bucket.
+
+    ``buckets`` sets the granularity of rewrites: a merge rewrites every bucket one of its rows
+    hashes into, so tables that take small, frequent merges want many buckets (table size divided
+    by a target file size is a good start), while small tables want few.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: Sequence[Column],
                  buckets: int = 64):
@@ -95,7 +100,10 @@ class KeyedTable:
             merged = latest_per_key(rows, [*self.keys, BUCKET], self.order)
             version = uuid.uuid4().hex
             target = f"{self.path}/v-{version}"
-            merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+            # Rebalance rather than repartition: adaptive execution splits a large bucket over
+            # several tasks and files instead of sending all of it to one task.
+            (merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
+             .parquet(target))
             commits = self.spark.createDataFrame(
                 [(b, f"{target}/{BUCKET}={b}", version) for b in touched],
                 "bucket int, folder string, version string",
