@@ -92,3 +92,13 @@ def test_delimited_round_trip_keeps_edge_spaces_separators_and_nulls(spark, scra
     got = sorted(tuple(r) for r in back.collect())
     assert got[0][:3] == ("Alder ", " Alpha", "a;b") and got[0][3] is None
     assert got[1][0] == "Birch" and got[1][2] == 'say "hi"'
+
+
+def test_command_line_lists_and_runs_jobs(spark, tables_dir, scratch, capsys):
+    from starmart.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "build_warehouse:" in listed and "dim_port:" in listed
+    assert main(["dim_mode", tables_dir, "--out", f"{scratch}/modes"]) == 0
+    assert spark.read.parquet(f"{scratch}/modes").count() == 4
