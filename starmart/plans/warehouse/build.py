@@ -269,3 +269,13 @@ def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The nine stored tables by name, read back with their declared schemas, for running reports
     over the stored warehouse instead of rebuilding it."""
     return {name: read_table(spark, warehouse, name) for name in TABLE_NAMES}
+
+
+def register_views(spark: SparkSession, warehouse: str, prefix: str = "") -> list[str]:
+    """Register the nine stored tables as temporary views (``{prefix}country`` ... ``{prefix}immigration``)
+    so the warehouse can be queried with ``spark.sql``; returns the view names."""
+    names = []
+    for name, df in stored_tables(spark, warehouse).items():
+        df.createOrReplaceTempView(f"{prefix}{name}")
+        names.append(f"{prefix}{name}")
+    return names

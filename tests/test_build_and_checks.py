@@ -110,3 +110,14 @@ def test_reports_run_over_the_stored_warehouse(spark, tables_dir, built):
     wh = Warehouse(read_inputs(spark, tables_dir))
     fresh = R.arrivals_by_country_month(wh.fact, wh.codebook.country)
     assert compare(stored, fresh.toPandas()) == []
+
+
+def test_stored_warehouse_answers_sql(spark, built):
+    out, counts = built
+    B.register_views(spark, out, prefix="wh_")
+    row = spark.sql("""
+        SELECT count(*) AS n, count(DISTINCT f.code_port) AS ports
+        FROM wh_immigration f JOIN wh_port p ON p.port_code = f.code_port
+        WHERE f.arrival_year = 2016
+    """).first()
+    assert row["n"] <= counts["immigration"] and row["ports"] >= 1
