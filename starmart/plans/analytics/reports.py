@@ -348,13 +348,12 @@ LATENESS_BANDS = (("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("over
 def late_records_by_port(fact_clean: DataFrame) -> DataFrame:
     """Clean records that arrived before their file's reporting month, per port and lateness band:
     the records a reload of past months would have to revisit."""
-    period = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+    period = F.try_to_date(F.format_string("%04d-%02d-01", F.col("year"), F.col("month")), "yyyy-MM-dd")
     days = F.datediff(period, F.col("arrival_date"))
     band = None
     for label, low, high in reversed(LATENESS_BANDS):
         cond = days >= low if high is None else days.between(low, high)
         band = F.when(cond, F.lit(label)) if band is None else F.when(cond, F.lit(label)).otherwise(band)
-    late = fact_clean.where(F.col("arrival_date").isNotNull() & F.col("year").isNotNull()
-                            & F.col("month").between(1, 12) & (days > 0))
+    late = fact_clean.where(F.col("arrival_date").isNotNull() & period.isNotNull() & (days > 0))
     return late.groupBy("code_port", band.alias("lateness")).agg(
         F.count(F.lit(1)).alias("records"), F.max(days).cast("int").alias("max_days_before"))
