@@ -54,7 +54,9 @@ def read_sas(spark: SparkSession, paths: str | list[str], ddl: str = schemas.ARR
     schema = schemas.schema_of(ddl)
     numeric = {f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)}
     files = spark.read.format("binaryFile").load(paths).select("path")
-    files = files.repartition(F.col("path"))  # one task per file
+    # One task per file: an explicit partition count, which adaptive execution keeps (a shuffle by
+    # column alone would be coalesced into one task, since each file is a tiny row).
+    files = files.repartition(max(files.count(), 1), F.col("path"))
     decoded = files.mapInPandas(
         _decode_files([f.name for f in schema.fields], numeric, encoding, chunk_rows, decoder), schema)
     return decoded.select(*[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in numeric
