@@ -1,8 +1,8 @@
 """Key-set joins: semi joins for gating, anti joins for orphans, match flags for quarantine.
 
 Every join here is against a *key set*: the distinct key values of a dimension. The caller states
-an upper bound on its size (for code book dimensions, the number of code book lines; for port and
-month keys, twelve times that). When the bound is under ``BROADCAST_ROW_LIMIT`` the key set is
+an upper bound on the number of distinct keys (for code book dimensions, the number of code book
+lines; for port and month keys, twelve times that). When the bound is under ``BROADCAST_ROW_LIMIT`` the key set is
 broadcast, so the large side is filtered map-side without a shuffle, whatever its skew. Without a
 bound, or above the limit, the join is left to Spark's planner (sort-merge with adaptive skew
 handling), which scales but shuffles the large side.
@@ -47,36 +47,45 @@ def _condition(left_cols: Sequence[str], right_cols: Sequence[str], alias: str)
 
 
 def _key_side(dim: DataFrame, right_cols: Sequence[str], key_names: list[str],
-              bound: int | None) -> DataFrame:
-    """Key set for an existence join. A broadcast key set keeps repeated keys (a semi or anti join
-    only tests existence, and the bound already limits its size), which saves a shuffle; a key set
-    left to the planner is made distinct first, so only distinct keys are shuffled."""
+              bound: int | None, rows_bounded: bool) -> DataFrame:
+    """Key set for an existence join, broadcast when its size is bounded under the limit.
+
+    ``bound`` bounds the number of distinct keys. When ``rows_bounded`` says the dimension's rows
+    themselves are within it (one row per code book line, or one per key), repeated keys are kept:
+    an existence join does not multiply rows, and skipping the distinct saves a shuffle. Otherwise
+    the keys are made distinct first, so the broadcast holds at most ``bound`` rows.
+    """
     if bound is not None and bound <= BROADCAST_ROW_LIMIT:
-        cond = None
-        for c, n in zip(right_cols, key_names):
-            cond = F.col(n).isNotNull() if cond is None else cond & F.col(n).isNotNull()
-        keys = dim.select(*[F.col(c).alias(n) for c, n in zip(right_cols, key_names)]).where(cond)
+        if rows_bounded:
+            cond = None
+            for c, n in zip(right_cols, key_names):
+                cond = F.col(n).isNotNull() if cond is None else cond & F.col(n).isNotNull()
+            keys = dim.select(*[F.col(c).alias(n) for c, n in zip(right_cols, key_names)]).where(cond)
+        else:
+            keys = keys_of(dim, right_cols, key_names)
         return F.broadcast(keys)
     return keys_of(dim, right_cols, key_names)
 
 
 def semi_join(df: DataFrame, dim: DataFrame, left_cols: Sequence[str],
-              right_cols: Sequence[str] | None = None, bound: int | None = None) -> DataFrame:
+              right_cols: Sequence[str] | None = None, bound: int | None = None,
+              rows_bounded: bool = False) -> DataFrame:
     """Rows of ``df`` whose key equals a key of ``dim``; never multiplies rows, NULL keys drop."""
     right_cols = list(right_cols or left_cols)
     alias = "_k"
     key_names = [f"_k{i}" for i in range(len(right_cols))]
-    keys = _key_side(dim, right_cols, key_names, bound).alias(alias)
+    keys = _key_side(dim, right_cols, key_names, bound, rows_bounded).alias(alias)
     return df.join(keys, _condition(left_cols, key_names, alias), "left_semi")
 
 
 def anti_join(df: DataFrame, dim: DataFrame, left_cols: Sequence[str],
-              right_cols: Sequence[str] | None = None, bound: int | None = None) -> DataFrame:
+              right_cols: Sequence[str] | None = None, bound: int | None = None,
+              rows_bounded: bool = False) -> DataFrame:
     """Rows of ``df`` whose key matches no key of ``dim``; a NULL in the key never matches."""
     right_cols = list(right_cols or left_cols)
     alias = "_k"
     key_names = [f"_k{i}" for i in range(len(right_cols))]
-    keys = _key_side(dim, right_cols, key_names, bound).alias(alias)
+    keys = _key_side(dim, right_cols, key_names, bound, rows_bounded).alias(alias)
     return df.join(keys, _condition(left_cols, key_names, alias), "left_anti")
 
 

@@ -159,4 +159,5 @@ def orphan_codes_report(arrivals: DataFrame, codebook: CodeBook) -> DataFrame:
                              (whole_number_text(F.col(key).cast("double")) if numeric
                               else F.col(key)).alias("code"))
         known = k if known is None else known.unionByName(k)
-    return anti_join(counted, known, ["column_name", "code"], bound=codebook.bound * len(CODE_COLUMNS))
+    return anti_join(counted, known, ["column_name", "code"], bound=codebook.bound * len(CODE_COLUMNS),
+                     rows_bounded=True)

@@ -47,7 +47,7 @@ def dim_demographics(demographics: DataFrame, states: DataFrame, bound: int | No
     that race, 0 when absent. A race outside the five categories stops the job. Numeric text is
     typed afterwards; text that is not a number becomes NULL.
     """
-    kept = semi_join(demographics, states, ["state_code"], ["state_code"], bound)
+    kept = semi_join(demographics, states, ["state_code"], ["state_code"], bound, rows_bounded=True)
     # The race is read through this check, so an unknown category stops the job before pivoting.
     race = F.when(F.col("race").isin(*RACE_COLUMNS), F.col("race")).otherwise(F.raise_error(
         F.concat(F.lit("unknown race category: "), F.coalesce(F.col("race"), F.lit("NULL")))))
@@ -67,7 +67,7 @@ def dim_demographics(demographics: DataFrame, states: DataFrame, bound: int | No
 
 def dim_airport(airports: DataFrame, ports: DataFrame, bound: int | None = None) -> DataFrame:
     """Airfields whose IATA code is a port code (exact text); all columns unchanged."""
-    return semi_join(airports, ports, ["iata_code"], ["port_code"], bound)
+    return semi_join(airports, ports, ["iata_code"], ["port_code"], bound, rows_bounded=True)
 
 
 def valid_temperatures(readings: DataFrame) -> DataFrame:
@@ -132,11 +132,11 @@ def clean_fact(arrivals: DataFrame, codebook: CodeBook) -> DataFrame:
     """
     fact = typed_arrivals(arrivals)
     b = codebook.bound
-    fact = semi_join(fact, codebook.port, ["code_port"], ["port_code"], b)
-    fact = semi_join(fact, codebook.country, ["code_country_city"], ["country_code"], b)
-    fact = semi_join(fact, codebook.country, ["code_country_origin"], ["country_code"], b)
-    fact = semi_join(fact, codebook.mode, ["code_mode"], ["mode_id"], b)
-    return semi_join(fact, codebook.visa, ["code_visa"], ["visa_id"], b)
+    fact = semi_join(fact, codebook.port, ["code_port"], ["port_code"], b, rows_bounded=True)
+    fact = semi_join(fact, codebook.country, ["code_country_city"], ["country_code"], b, rows_bounded=True)
+    fact = semi_join(fact, codebook.country, ["code_country_origin"], ["country_code"], b, rows_bounded=True)
+    fact = semi_join(fact, codebook.mode, ["code_mode"], ["mode_id"], b, rows_bounded=True)
+    return semi_join(fact, codebook.visa, ["code_visa"], ["visa_id"], b, rows_bounded=True)
 
 
 # The checks of the cleaning step, in the order a rejected record reports the first one it fails.
@@ -189,6 +189,12 @@ FOREIGN_KEYS = (
 )
 
 
+# Dimensions with at most one row per code book line (or, for temperature, per port and month), so
+# their rows, not only their distinct keys, are within the code book bound. Demographic rows are per
+# city and airport rows per airfield: both grow with the data, so their keys are made distinct.
+ROW_BOUNDED_DIMENSIONS = frozenset({"country", "port", "mode", "state", "visa", "temperature"})
+
+
 def gate_fact(fact: DataFrame, dims: dict[str, DataFrame], bound: int | None,
               already_checked: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows that match all eight dimensions, each kept once; NULL keys never match.
@@ -201,7 +207,8 @@ def gate_fact(fact: DataFrame, dims: dict[str, DataFrame], bound: int | None,
         if dim in already_checked:
             continue
         b = None if bound is None else bound * (12 if dim == "temperature" else 1)
-        fact = semi_join(fact, dims[dim], list(fact_cols), list(dim_cols), b)
+        fact = semi_join(fact, dims[dim], list(fact_cols), list(dim_cols), b,
+                         rows_bounded=dim in ROW_BOUNDED_DIMENSIONS)
     return fact
 
 
@@ -248,7 +255,8 @@ class Warehouse:
         keys are; taking them directly spares the gate the city-level pivot."""
         dims = self.dimensions()
         dims["demographic"] = semi_join(self.inputs.demographics.select("state_code"),
-                                        self.codebook.state, ["state_code"], ["state_code"], self.bound)
+                                        self.codebook.state, ["state_code"], ["state_code"], self.bound,
+                                        rows_bounded=True)
         return dims
 
     @cached_property
