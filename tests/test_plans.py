@@ -33,3 +33,20 @@ def test_arrival_scan_reads_only_needed_columns(spark, tables_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "arrivals.parquet" in line and "ReadSchema" in line]
     assert scan and "visapost" not in scan[0] and "occup" not in scan[0]
+
+
+def test_broadcast_key_sets_are_distinct_unless_rows_are_bounded(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.operators.joins import semi_join
+
+    facts = spark.range(100).select((F.col("id") % 5).alias("k"))
+    # Made-up dimension: 3 keys repeated over 3,000 rows, like cities sharing a state code.
+    dim = spark.range(3000).select((F.col("id") % 3).alias("k"))
+    distinct_plan = semi_join(facts, dim, ["k"], bound=3)._jdf.queryExecution().executedPlan().toString()
+    trusted_plan = semi_join(facts, dim, ["k"], bound=3, rows_bounded=True)._jdf.queryExecution() \
+        .executedPlan().toString()
+    broadcast_side = distinct_plan.split("BroadcastExchange")[1]
+    assert "HashAggregate" in broadcast_side
+    assert "HashAggregate" not in trusted_plan.split("BroadcastExchange")[1]
+    assert semi_join(facts, dim, ["k"], bound=3).count() == 60
