@@ -8,6 +8,7 @@ partitioned by arrival year, month and day).
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,14 +49,20 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return read_stored(spark, table_dir(warehouse, name), ddl).select(*schemas.column_names(ddl))
 
 
-def write_dimensions(wh: Warehouse, warehouse: str) -> dict[str, DataFrame]:
-    """Write the eight dimensions (replacing old copies) and return them read back."""
+def write_dimensions(wh: Warehouse, warehouse: str, parallel: int = 4) -> dict[str, DataFrame]:
+    """Write the eight dimensions (replacing old copies) and return them read back.
+
+    The dimensions are small and independent, so their write jobs are submitted from ``parallel``
+    threads at once and share the cluster instead of running one after another. An error in any
+    write is raised here.
+    """
     spark = wh.inputs.arrivals.sparkSession
-    stored = {}
-    for name, dim in wh.dimensions().items():
-        write_table(dim, table_dir(warehouse, name))
-        stored[name] = read_table(spark, warehouse, name)
-    return stored
+    dims = wh.dimensions()
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_table, dim, table_dir(warehouse, name)) for name, dim in dims.items()]
+        for future in futures:
+            future.result()
+    return {name: read_table(spark, warehouse, name) for name in dims}
 
 
 def stored_fact(wh: Warehouse, stored_dims: dict[str, DataFrame]) -> DataFrame:
