@@ -113,3 +113,24 @@ def test_small_merge_rewrites_only_its_bucket(spark, scratch):
     assert len(changed) == 1
     got = {r["cicid"]: r["dtadfile"] for r in table.read().collect()}
     assert got == {1.0: "20160420", 2.0: "20160402", 3.0: "20160402"}
+
+
+def test_streaming_fact_ingest_resumes_without_loss_or_repeats(spark, scratch, tables_dir):
+    from starmart.plans.codebook import CodeBook
+    from starmart.plans.warehouse.model import clean_fact
+    from starmart.streaming import stream_arrivals_to_fact
+
+    arrivals = read_input(spark, tables_dir, "arrivals")
+    cb = CodeBook(read_input(spark, tables_dir, "codebook_lines"))
+    src, later = f"{scratch}/src", f"{scratch}/later"
+    split_into_files(spark, arrivals.where(F.col("i94mon") <= 6), src, 2)
+    split_into_files(spark, arrivals.where(F.col("i94mon") > 6), later, 2)
+    fact, ckpt = f"{scratch}/fact", f"{scratch}/ckpt"
+    first = stream_arrivals_to_fact(spark, src, cb, fact, ckpt)
+    assert first.count() == clean_fact(arrivals.where(F.col("i94mon") <= 6), cb).count()
+    for name in os.listdir(later):
+        if name.endswith(".parquet"):
+            os.rename(f"{later}/{name}", f"{src}/late_{name}")
+    stream_arrivals_to_fact(spark, src, cb, fact, ckpt)
+    again = stream_arrivals_to_fact(spark, src, cb, fact, ckpt)
+    assert compare(again, clean_fact(arrivals, cb).toPandas()) == []
