@@ -5,9 +5,9 @@ first; what is left of its target is a weighted sample without replacement. Each
 exponential key, divided by its quality weight, and the documents with the smallest keys are taken until
 their sizes reach the budget. Keys come from a hash of the document's id, so reruns agree.
 
-No source is sorted as a whole. Its keys fall into a thousand ranges; prefix sums over the ranges tell in
-which one the budget ends, and only that one is looked at more closely, again in a thousand ranges, until
-few documents are left to order.
+No source is sorted as a whole. Keys are numbers of 50 bits. Their first ten bits put a source's documents
+into a thousand ranges; prefix sums over the ranges tell in which one the budget ends, and only that one is
+looked at more closely, by the next ten bits, until few documents are left to order.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.storage import settled
 
-RANGES = 1024
+KEY_BITS = 50
+RANGE_BITS = 10
 LEVELS = 3  # a thousand million ranges: the last holds a handful of documents of any source
 
 
@@ -26,10 +27,9 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def plain_share(text: Column) -> Column:
-    """A quality weight from 0.1 to 1: how much of a text is neither digits nor symbols."""
-    marks = "0123456789#*$%&|<>{}[]=_~^\\/!"
-    return F.coalesce(0.1 + 0.9 * F.length(F.translate(text, marks, "")) / F.length(text), F.lit(1.0))
+def usual_word_length(text: Column, words: Column) -> Column:
+    """A quality weight from 0.1 to 1: tables, code and clutter are far from six characters a word."""
+    return F.when(words > 0, F.greatest(F.lit(0.1), 1 - F.abs(F.length(text) / words - 6) / 10)).otherwise(0.1)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], total: float, most: float) -> DataFrame:
@@ -62,43 +62,54 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total: fl
 
     Returns, per row of ``docs``: ``doc_id``, ``size`` (its words), ``source_size``, ``target`` (both of its
     source) and ``taken``, a multiple of ``size``: once per complete epoch, once more if it is sampled.
-    ``quality`` is a positive weight, by default :func:`plain_share` of the text. The sample ends at the
+    ``quality`` is a positive weight, by default :func:`usual_word_length`. The sample ends at the
     document whose inclusion leaves the source nearest its target. Null and empty texts have size 0; rows
     without an id draw their keys from their text. Repeated rows share their fate.
     """
-    text = F.col(text_col)
-    drawn = (F.xxhash64(F.lit("mix"), F.col(id_col).cast("long"), F.when(F.col(id_col).isNull(), text)).cast("double") / 2.0**64 + 0.5)
-    key = 1 - F.exp(F.log(F.greatest(drawn, F.lit(1e-18))) / (plain_share(text) if quality is None else quality))
-    rows = settled(docs.select(F.col(id_col).cast("long").alias("doc_id"), word_count(text).alias("size"),
-                               F.col(source_col).alias("source"), key.alias("key")))
+    text, size = F.col(text_col), word_count(F.col(text_col))
+    drawn = F.xxhash64(F.lit("mix"), F.col(id_col).cast("long"), F.when(F.col(id_col).isNull(), text)).cast("double") / 2.0**64 + 0.5
+    if quality is None:
+        quality = usual_word_length(text, size)
+    exponential = -F.log(F.greatest(drawn, F.lit(1e-18))) / quality
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), size.alias("size"), F.col(source_col).alias("source"),
+                       exponential.alias("drawn"))
+    rows = rows.select("doc_id", "size", "source", F.floor(F.col("drawn") / (1 + F.col("drawn")) * (1 << KEY_BITS)).alias("key"))
+    rows = settled(rows)
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total, most)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = settled(targets.withColumn("epochs", epochs).withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")))
 
-    # Find, range by range, where each source's budget ends.
-    ends = sources.select("source", "budget", F.lit(0.0).alias("low"))
-    width = 1.0
+    # Range by range, find where each source's budget ends.
+    ends, bits = sources.select("source", "budget", F.lit(0).cast("long").alias("range")), KEY_BITS
     for _ in range(LEVELS):
-        width /= RANGES
-        inside = rows.alias("r").join(ends.alias("e"), F.expr("r.source <=> e.source")).where(
-            f"size > 0 and key >= low and key < low + {width * RANGES!r}")
-        ranges = (inside.groupBy("e.source", "low", "budget", F.floor((F.col("key") - F.col("low")) / width).alias("range"))
-                  .agg(F.sum("size").alias("size")))
+        ranges = _within(rows, ends, bits).groupBy("source", "budget", F.shiftright("key", bits - RANGE_BITS).alias("range")).agg(
+            F.sum("size").alias("size"))
         until = Window.partitionBy("source").orderBy("range")
-        ranges = ranges.withColumn("before", F.sum("size").over(until) - F.col("size"))
-        found = ranges.where("before <= budget").groupBy("source").agg(
-            F.max(F.struct("range", "before", "low", "budget")).alias("x"))
-        ends = settled(found.select("source", (F.col("x.budget") - F.col("x.before")).alias("budget"),
-                                    (F.col("x.low") + F.col("x.range") * width).alias("low")))
-
-    last = rows.alias("r").join(ends.alias("e"), F.expr("r.source <=> e.source")).where(
-        f"size > 0 and key >= low and key < low + {width!r}")
-    order = Window.partitionBy("e.source").orderBy("key", "doc_id")
-    last = last.select("e.source", "low", "key", (F.sum("size").over(order) - F.col("size") / 2 <= F.col("budget")).alias("fits"))
-    cut = last.groupBy("source").agg(F.max(F.when(F.col("fits"), F.col("key"))).alias("cut"), F.min("low").alias("low"))
-    cut = cut.select("source", F.coalesce("cut", F.col("low") - 1e-300).alias("cut"), F.col("cut").isNull().alias("none"))
-    sources = sources.alias("s").join(cut.alias("c"), F.expr("s.source <=> c.source"), "left").select("s.*", "cut", "none")
-    chosen = F.coalesce(F.when(F.col("none"), F.col("key") < F.col("cut")).otherwise(F.col("key") <= F.col("cut")), F.lit(False))
-    return (rows.alias("r").join(sources.alias("s"), F.expr("r.source <=> s.source"))
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * (F.col("epochs") + chosen.cast("int"))).cast("long").alias("taken")))
+        ranges = ranges.withColumn("before", F.sum("size").over(until) - F.col("size")).where("before <= budget")
+        last = ranges.groupBy("source").agg(F.max(F.struct("range", "before", "budget")).alias("x"))
+        ends, bits = settled(last.select("source", (F.col("x.budget") - F.col("x.before")).alias("budget"), "x.range")), bits - RANGE_BITS
+
+    # Equal keys are repeated rows; they go together.
+    left = _within(rows, ends, bits).groupBy("source", "budget", "range", "key").agg(F.sum("size").alias("size"))
+    until = Window.partitionBy("source").orderBy("key")
+    left = left.withColumn("fits", F.sum("size").over(until) - F.col("size") / 2 <= F.col("budget"))
+    cut = left.groupBy("source").agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("key"))), F.shiftleft(F.max("range"), bits) - 1).alias("cut"))
+    sources = sources.join(cut.withColumnRenamed("source", "of"), F.expr("source <=> of"), "left").drop("of")
+    sampled = F.coalesce(F.col("key") <= F.col("cut"), F.lit(False)).cast("int")
+    return (rows.join(sources.withColumnRenamed("source", "of"), F.expr("source <=> of"))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("epochs") + sampled)).cast("long").alias("taken")))
+
+
+def _within(rows: DataFrame, ends: DataFrame, bits: int) -> DataFrame:
+    """The documents with words whose keys lie in their source's range in ``ends``."""
+    ends = ends.withColumnRenamed("source", "of")
+    return rows.where("size > 0").join(ends, F.expr(f"source <=> of and shiftright(key, {bits}) = range")).drop("of")
+
+
+def repeat_by_mix(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, from the rows of :func:`mix_sources`.
+
+    Rows without words can't be taken and go, as do rows without an id, which the mix can't name.
+    """
+    times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias(id_col)).agg(F.max(F.expr("taken div size")).cast("int").alias("__times"))
+    return docs.join(times, id_col).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)
