@@ -5,10 +5,12 @@ also starts in a document with a smaller id is removed; the first document keeps
 
 1. *Confirm recurring passages.* Tasks hash every passage and exchange the hashes in packed buckets. A
    bucket knows all documents of a passage, so it can tell which passages recur and where each was first.
-2. *Compile automata.* Documents lie in blocks of a few megabytes. Each block receives the recurring
-   passages that it holds and compiles them, a shard of bounded size at a time, into Aho-Corasick
-   automata over words.
-3. *Locate.* All documents of the block stream through its automata, which report every occurrence.
+2. *Compile automata.* Documents lie in blocks of a few megabytes. Each block receives the names of the
+   recurring passages that it holds. It compiles them, a shard of bounded size at a time, into
+   Aho-Corasick automata over words: not every passage, as they overlap, but phrases of about half the
+   length, laid out so that each passage contains one.
+3. *Locate.* All documents of the block stream through its automata, which report every occurrence of a
+   phrase. The passages around it are confirmed by name.
 
 A passage that half of all documents share is one entry for each block, so no task grows with it.
 """
@@ -23,12 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.packed import pack, unpack
-from starmart.llm.words import Words, as_bytes, covered, slices
+from starmart.llm.packed import pack, spark_hash, unpack
+from starmart.llm.words import Words, as_bytes, covered, distinct, slices
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BUCKET_BYTES = 16 << 20
-SHARD_PASSAGES = 80_000  # 13 words each stay below the number of characters that strings can hold
+SHARD_PHRASES = 20_000
+LETTERS = 64  # per place; a node of an automaton looks through its followers one by one
 NO_ID = (1 << 63) - 1
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -42,27 +45,25 @@ def _names(hashes: np.ndarray, bucket: np.ndarray) -> np.ndarray:
     return (hashes & _LOW) | ((bucket.astype(np.uint64) & np.uint64(0xFFFF)) << np.uint64(48))
 
 
-def _recurring(size: int):
+def _recurring(n_blocks: int):
     """A function that finds the recurring passages of a bucket and the blocks that need them."""
 
     def find(rows: pa.Table) -> pa.Table:
         low = unpack(rows["hash"].to_pylist(), "u1").reshape(-1, 6)
-        doc, block = unpack(rows["doc"].to_pylist(), "<i8"), unpack(rows["block"].to_pylist(), "<i4")
+        doc = unpack(rows["doc"].to_pylist(), "<i8")
         value = np.zeros((len(low), 8), np.uint8)
         value[:, :6] = low
         value = value.view("<u8").ravel()
         order = np.argsort(value)
-        value, doc, block = value[order], doc[order], block[order]
+        value, doc = value[order], doc[order]
         edges = np.flatnonzero(np.diff(value, prepend=value[:1] + np.uint64(1)))
         first, last = np.minimum.reduceat(doc, edges), np.maximum.reduceat(doc, edges)
         group = np.repeat(np.arange(len(edges)), np.diff(np.append(edges, len(value))))
         recurs = (first != last)[group]
-        group, value, doc, block = group[recurs], value[recurs], doc[recurs], block[recurs]
-        is_first = doc == first[group]
-        home = np.zeros(len(edges), np.int64)
-        home[group[is_first]] = block[is_first]
-        group, value, block = group[~is_first], value[~is_first], block[~is_first].astype(np.int64)
-        _, one = np.unique(group * (1 + int(block.max(initial=0))) + block, return_index=True)
+        home = spark_hash(first) % n_blocks
+        recurs &= doc != first[group]
+        group, value, block = group[recurs], value[recurs], spark_hash(doc[recurs]) % n_blocks
+        _, one = np.unique(group * n_blocks + block, return_index=True)
         group, value, block = group[one], value[one], block[one]
         bucket = np.full(len(value), rows["bucket"][0].as_py())
         return pa.Table.from_batches([pack(block, name=_names(value, bucket), home=home[group] == block)])
@@ -70,24 +71,37 @@ def _recurring(size: int):
     return find
 
 
-def _occurrences(words: Words, start: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Where the passages that begin at ``start`` occur: first words, and indexes into ``start``."""
+def _near_phrases(words: Words, start: np.ndarray, size: int) -> np.ndarray:
+    """Marks each word at which one of the passages that begin at ``start`` may occur, and few others.
+
+    A word is spelled with as many letters as it takes to number the words of a shard. Each place has
+    letters of its own, so that phrases match at the start of words only.
+    """
+    step = (size + 1) // 2
+    length = size - step + 1
+    run = np.flatnonzero(np.diff(start, prepend=-2) != 1)
+    offset = start - np.repeat(start[run], np.diff(np.append(run, len(start))))
+    phrases = distinct(start + -offset % step)
+    near = np.zeros(len(words) + 1, np.int64)
     _, word = np.unique(words.hashes(), return_inverse=True)
-    for at in range(0, len(start), SHARD_PASSAGES):
-        shard = start[at:at + SHARD_PASSAGES]
-        used = np.unique(word[shard[:, None] + np.arange(size)])
-        letters = np.ones(word.max() + 1, np.uint32)  # 1: a word of none of these passages
-        letters[used] = np.arange(2, len(used) + 2)
-        letters[letters >= 0xD800] += 0x800  # strings can't hold surrogates
-        text = letters[word].astype("<u4").tobytes().decode("utf-32-le")
-        automaton = ahocorasick.Automaton()
-        for k, first in enumerate(shard.tolist()):
-            automaton.add_word(text[first:first + size], k)
+    for at in range(0, len(phrases), SHARD_PHRASES):
+        shard = phrases[at:at + SHARD_PHRASES]
+        used = distinct(word[shard[:, None] + np.arange(length)])
+        number = np.zeros(word.max() + 1, np.int64)  # 0: a word of none of these phrases
+        number[used] = np.arange(1, len(used) + 1)
+        places = 1
+        while LETTERS**places <= len(used):
+            places += 1
+        spelled = number[word][:, None] // LETTERS ** np.arange(places) % LETTERS + LETTERS * np.arange(places) + 1
+        text = spelled.astype("<u4").tobytes().decode("utf-32-le")
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for first in (shard * places).tolist():
+            automaton.add_word(text[first:first + length * places])
         automaton.make_automaton()
-        hits = np.fromiter((x for hit in automaton.iter(text) for x in hit), np.int64).reshape(-1, 2)
-        hits[:, 0] -= size - 1
-        hits = hits[words.text[hits[:, 0]] == words.text[hits[:, 0] + size - 1]]
-        yield hits[:, 0], hits[:, 1] + at
+        found = np.fromiter((end for end, _ in automaton.iter(text)), np.int64) // places - length + 1
+        np.add.at(near, np.maximum(found - step + 1, 0), 1)
+        np.add.at(near, found + 1, -1)
+    return np.cumsum(near)[:-1] > 0
 
 
 def _joined(words: Words, keep: np.ndarray) -> list[bytes]:
@@ -118,12 +132,12 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_i
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 * BLOCK_BYTES):
+            for part in slices(batch, "text"):
                 words = Words(as_bytes(part["text"]))
                 first, value = words.windows(words.hashes(), size)
                 text = words.text[first]
                 yield pack(_buckets(value, n_buckets), hash=value.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6],
-                           doc=np.asarray(part["doc"])[text], block=np.asarray(part["block"])[text])
+                           doc=np.asarray(part["doc"])[text])
 
     def located(rows: pa.Table, recurring: pa.Table) -> pa.Table:
         rows = rows.sort_by("doc")
@@ -131,25 +145,29 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_i
         keep = np.ones(len(words), bool)
         name, home = unpack(recurring["name"].to_pylist(), "<u8"), unpack(recurring["home"].to_pylist(), "?")
         if len(name):
-            first, value = words.windows(words.hashes(), size)
             name, one = np.unique(name, return_index=True)
             home = home[one]
-            own = _names(value, _buckets(value, n_buckets))
-            own, one = np.unique(own, return_index=True)
-            at = np.minimum(np.searchsorted(name, own), len(name) - 1)
-            found = name[at] == own
-            passages, home = first[one[found]], home[at[found]]
-            for start, k in _occurrences(words, passages, size):
-                owner = np.full(len(passages), NO_ID)
-                holder = doc[words.text[start]]
-                np.minimum.at(owner, k, holder)
-                keep &= ~covered(start[~home[k] | (holder > owner[k])], size, len(words))
+
+            def place(values: np.ndarray) -> np.ndarray:
+                k = np.minimum(np.searchsorted(name, values), len(name) - 1)
+                return np.where(name[k] == values, k, -1)
+
+            first, value = words.windows(words.hashes(), size)
+            value = _names(value, _buckets(value, n_buckets))
+            _, seen = np.unique(value, return_index=True)
+            seen = seen[place(value[seen]) >= 0]
+            may = _near_phrases(words, np.sort(first[seen]), size)[first]
+            first, k = first[may], place(value[may])
+            first, k = first[k >= 0], k[k >= 0]
+            owner, holder = np.full(len(name), NO_ID), doc[words.text[first]]
+            np.minimum.at(owner, k, holder)
+            keep = ~covered(first[~home[k] | (holder > owner[k])], size, len(words))
         n_words = words.per_text()
         return pa.table({"doc_id": pa.array(doc, mask=doc == NO_ID), "n_words": n_words,
                          "n_removed": n_words - words.per_text(keep),
                          "kept_text": pa.array(_joined(words, keep), pa.binary()).cast(pa.string())})
 
-    recurring = (docs.mapInArrow(hashed, "bucket int, hash binary, doc binary, block binary")
-                 .groupBy("bucket").applyInArrow(_recurring(size), "bucket int, name binary, home binary"))
+    recurring = (docs.mapInArrow(hashed, "bucket int, hash binary, doc binary")
+                 .groupBy("bucket").applyInArrow(_recurring(n_blocks), "bucket int, name binary, home binary"))
     return (docs.groupBy("block").cogroup(recurring.withColumnRenamed("bucket", "block").groupBy("block"))
             .applyInArrow(located, "doc_id long, n_words long, n_removed long, kept_text string"))

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 
+_STRETCH = 1 << 20
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,18 +62,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        if not len(self):
-            return np.empty(0, np.uint64)
-        size = self.end - self.start
-        longest = int(size.max())
-        powers = _powers(longest + 1)
-        first = np.zeros(len(self.data), np.int64)
-        first[self.start] = np.diff(self.start, prepend=0)
-        place = np.arange(len(self.data)) - np.cumsum(first)
-        value = _BYTE_CODES[self.data]
-        value *= powers[np.minimum(np.maximum(place, 0), longest)]
-        value[SEPARATOR[self.data]] = 0
-        return mix(np.add.reduceat(value, self.start) + size.astype(np.uint64))
+        out = np.empty(len(self), np.uint64)
+        cuts = np.unique(np.searchsorted(self.start, np.arange(0, len(self.data) + _STRETCH, _STRETCH)))
+        for a, b in zip(cuts, cuts[1:]):  # a stretch at a time, as each byte takes some dozens meanwhile
+            first, size = self.start[a:b] - self.start[a], self.end[a:b] - self.start[a:b]
+            data = self.data[self.start[a]:self.end[b - 1]]
+            jump = np.zeros(len(data), np.int64)
+            jump[first[1:]] = np.diff(first)
+            place = np.arange(len(data)) - np.cumsum(jump)
+            value = _BYTE_CODES[data] * _powers(int(place.max()) + 1)[place]
+            value[SEPARATOR[data]] = 0
+            out[a:b] = mix(np.add.reduceat(value, first) + size.astype(np.uint64))
+        return out
 
     def windows(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``n`` consecutive words of one text."""
@@ -86,6 +87,12 @@ class Words:
         return first, mix(total[first])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, in ascending order."""
+    values = np.sort(values, axis=None)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def covered(first: np.ndarray, n: int, size: int) -> np.ndarray:
     """Which of ``size`` words lie in a window of ``n`` words that starts at one of ``first``."""
     change = np.zeros(size + 1, np.int64)
