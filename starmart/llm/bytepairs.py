@@ -11,6 +11,7 @@ aggregates their bytes in order.
 from __future__ import annotations
 
 import base64
+import gc
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -152,7 +153,11 @@ class BytePairs:
 
 @lru_cache(1)
 def byte_pairs(path: str) -> BytePairs:
-    """The encoder of a worker process; what it has learnt serves the next task too."""
+    """The encoder of a worker process; what it has learnt serves the next task too.
+
+    Its many small lists hold no cycles, so the worker need not look for any.
+    """
+    gc.disable()
     return BytePairs(path)
 
 

@@ -7,17 +7,22 @@ are looked up: the same ids as from encoding the whole text, at a fraction of th
 
 from __future__ import annotations
 
+import gc
 import os
 import re
-from collections import defaultdict
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 
-MOST_WORDS = 1_000_000  # distinct words remembered at a time
+from starmart.llm.words import Words
 
-_PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
+MOST_WORDS = 3_000_000  # distinct words remembered at a time, by their hashes
+MOST_STEMS = 200_000
+
+_LETTERS = [chr(c) for c in range(256) if chr(c).isalpha() and chr(c) not in "ªµº"]
+#: Letters and the marks after them, or any other word; words lie on lines of their own.
+_PLAIN = re.compile(f"(?:([{''.join(_LETTERS)}]+)([!-/:-@\\[-`{{-~]*)|(.+))\n")
 
 
 class WordTokens:
@@ -30,55 +35,68 @@ class WordTokens:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
-        self._mark = {m: self._tokenizer.encode(m.decode(), add_special_tokens=False).ids for m in (b"", b".", b",")}
+        split = self._tokenizer.pre_tokenizer
+        self._spelling = str.maketrans({c: split.pre_tokenize_str(c.lower())[0][0] for c in _LETTERS})
         self._forget()
 
     def _forget(self) -> None:
-        self._number: defaultdict[bytes, int] = defaultdict()
-        self._number.default_factory = self._number.__len__
-        self._plain: dict[bytes, list[int]] = {}
+        self._hash, self._number = np.empty(0, np.uint64), np.empty(0, np.int64)  # in order of hashes
+        self._stems: dict[str, list[int]] = {}
+        self._marks: dict[str, list[int]] = {"": []}
         self._ids = np.empty(0, np.uint32)
         self._first = np.zeros(1, np.int64)
 
     def _encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of each word. Letters a-z need no normalising, so the model alone handles them."""
-        found, rest = [], []
-        for k, word in enumerate(words):
-            if plain := _PLAIN.fullmatch(word):
-                letters = plain[1].lower()
-                ids = self._plain.get(letters)
-                if ids is None:
-                    ids = self._plain[letters] = [t.id for t in self._model.tokenize(letters.decode())]
-                found.append(ids + self._mark[plain[2]] if plain[2] else ids)
-            else:
-                found.append(rest)
-                rest.append(k)
-        encoded = self._tokenizer.encode_batch_fast([words[k].decode() for k in rest], add_special_tokens=False)
-        for k, e in zip(rest, encoded):
+        """Ids of each word.
+
+        Most words are Western letters and perhaps marks after them. Those need no normalising, and letters
+        and marks are encoded apart, so the model alone can take the letters, once for all their marks.
+        """
+        if len(self._stems) > MOST_STEMS:
+            self._stems.clear()
+        parts = _PLAIN.findall(b"\n".join([*words, b""]).decode())
+        stems = "\n".join([stem for stem, _, _ in parts]).translate(self._spelling).split("\n")
+        known, marked = self._stems, self._marks
+        for stem in {s for s in stems if s not in known}:
+            known[stem] = [t.id for t in self._model.tokenize(stem)] if stem else []
+        for marks in {m for _, m, _ in parts if m not in marked}:
+            marked[marks] = self._tokenizer.encode(marks, add_special_tokens=False).ids
+        found = [known[stem] + marked[marks] if marks else known[stem] for stem, (_, marks, _) in zip(stems, parts)]
+        rest = [k for k, (_, _, other) in enumerate(parts) if other]
+        for k, e in zip(rest, self._tokenizer.encode_batch_fast([parts[k][2] for k in rest], add_special_tokens=False)):
             found[k] = e.ids
         return found
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and the number of ids of each; a null text has none."""
-        if len(self._number) > MOST_WORDS:
+        if len(self._hash) > MOST_WORDS:
             self._forget()
-        words = [(t or b"").split() for t in texts]
-        size = np.fromiter(map(len, words), np.int64, len(words))
-        known = len(self._number)
-        number = np.fromiter(map(self._number.__getitem__, chain.from_iterable(words)), np.int64, int(size.sum()))
-        if known < len(self._number):
-            found = self._encode_words(list(islice(self._number, known, None)))
+        words = Words(texts)
+        value, one, back = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        at = np.searchsorted(self._hash, value)
+        fresh = np.append(self._hash, 0)[at] != value
+        fresh |= at == len(self._hash)
+        if fresh.any():
+            one = one[fresh]
+            found = self._encode_words([words.raw[a:b] for a, b in zip(words.start[one].tolist(), words.end[one].tolist())])
+            self._hash = np.insert(self._hash, at[fresh], value[fresh])
+            self._number = np.insert(self._number, at[fresh], len(self._first) - 1 + np.arange(len(one)))
             ends = self._first[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
             self._first = np.concatenate([self._first, ends])
             self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        number = self._number[np.searchsorted(self._hash, value)][back]
         each = np.diff(self._first)[number]
         done = np.concatenate([[0], np.cumsum(each)])
-        at = np.repeat(self._first[number] - done[:-1], each)
-        at += np.arange(len(at))
-        return self._ids[at], np.diff(done[np.concatenate([[0], np.cumsum(size)])])
+        place = np.repeat(self._first[number] - done[:-1], each)
+        place += np.arange(len(place))
+        return self._ids[place], np.diff(done[np.searchsorted(words.start, words.text_start)])
 
 
 @lru_cache(1)
 def word_tokens(path: str) -> WordTokens:
-    """The encoder of a worker process; what it has learnt serves the next task too."""
+    """The encoder of a worker process; what it has learnt serves the next task too.
+
+    Its many small lists hold no cycles, and looking for some would take a fifth of the time.
+    """
+    gc.disable()
     return WordTokens(path)

@@ -10,7 +10,7 @@ from starmart.llm import tokenfiles
 from starmart.llm.wordtokens import WordTokens
 
 TEXTS = ["Hello, World. hello,world it's 'tis 12345 don't!", "É́ ñandú ΑΣ ΑΣ. 日本語 text\x1cmore\x85x y", "a" * 3000,
-         "<|endoftext|> <|startoftext|>x", "", None, " \n\t ", "THE the The. the, ... ,., x.", "́ é \U0001f600"]
+         "<|endoftext|> <|startoftext|>x", "", None, " \n\t ", "ÀÉÎß× ÿœ ª5 's foo' it's %%%a a%%%,, Straße!! _x_ x_ ÑANDÚ... <|endoftext|>", "THE the The. the, ... ,., x.", "́ é \U0001f600"]
 
 
 @pytest.fixture(scope="module")
