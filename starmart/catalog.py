@@ -196,6 +196,12 @@ def arrivals_by_port_day(spark: SparkSession, root: str) -> DataFrame:
     return R.arrivals_by_port_day(wh.fact, wh.codebook.port)
 
 
+def daily_state_port_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per destination state, port of entry and arrival day."""
+    wh = _wh(spark, root)
+    return R.daily_state_port_matrix(wh.fact, wh.codebook.state, wh.codebook.port)
+
+
 def arrivals_by_state_month(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per destination state and arrival month."""
     wh = _wh(spark, root)

@@ -9,8 +9,9 @@ depend on input order, and merging the same rows again changes nothing.
 ``KeyedTable`` is a stored table with one row per key, updated by such merges. Rows live in buckets
 (a hash of the key), and a merge rewrites only the buckets its incoming rows fall into: it reads
 their current files, keeps the latest version per key, writes the result as new bucket folders and
-then appends one row per rewritten bucket to a small commit log. Readers take each bucket's newest
-committed folder. A merge stopped at any point leaves every bucket at its previous folder, and
+then appends one row per rewritten bucket to a small commit log. Commits are numbered from the log, so
+clocks don't matter, and carry the bucket count, so a table can't be opened with another. Readers take
+each bucket's newest committed folder. A merge stopped at any point leaves every bucket at its previous folder, and
 rerunning it gives the same table; untouched buckets are never read or rewritten, so the cost of a
 merge follows the size of its input, not of the table.
 """
@@ -53,6 +54,8 @@ class KeyedTable:
         self.keys = [key] if isinstance(key, str) else list(key)
         self.order = list(order)
         self.buckets = buckets
+        self._number = 0
+        self._written: dict[int, list[str]] = {}
 
     @property
     def _log(self) -> str:
@@ -70,8 +73,12 @@ class KeyedTable:
                 return {}
             raise
         latest = log.groupBy("bucket").agg(
-            F.max_by("folder", F.struct("committed_at", "version")).alias("folder"))
-        return {r["bucket"]: r["folder"] for r in latest.collect()}
+            F.max_by("folder", "number").alias("folder"), F.max("number").alias("number"),
+            F.max("buckets").alias("buckets")).collect()
+        if any(r["buckets"] != self.buckets for r in latest):
+            raise ValueError(f"{self.path} has {latest[0]['buckets']} buckets, not {self.buckets}")
+        self._number = max((r["number"] for r in latest), default=0)
+        return {r["bucket"]: r["folder"] for r in latest}
 
     def read(self, schema=None) -> DataFrame | None:
         """The table as of the last committed merge, or None when nothing was merged yet."""
@@ -83,32 +90,37 @@ class KeyedTable:
             reader = reader.schema(schema)
         return reader.parquet(*sorted(folders.values()))
 
+    def _drop_superseded(self, written: dict[int, str]) -> None:
+        """Delete folders that this object wrote and replaced, but for the last, which readers may use."""
+        for bucket, folder in written.items():
+            *old, _, _ = ["", "", *self._written.get(bucket, []), folder]
+            for path in filter(None, old):
+                name = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                name.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(name, True)
+            self._written[bucket] = [*self._written.get(bucket, []), folder][-2:]
+
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Merge ``incoming`` rows: per key, keep the greatest of the stored and incoming versions."""
-        incoming = incoming.persist()
-        try:
-            tagged = incoming.withColumn(BUCKET, self._bucket())
-            touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-            if not touched:
-                return self.read(incoming.schema)
-            current = self._folders()
-            paths = [current[b] for b in touched if b in current]
-            rows = tagged
-            if paths:
-                stored = self.spark.read.schema(incoming.schema).parquet(*paths)
-                rows = stored.withColumn(BUCKET, self._bucket()).unionByName(tagged)
-            merged = latest_per_key(rows, [*self.keys, BUCKET], self.order)
-            version = uuid.uuid4().hex
-            target = f"{self.path}/v-{version}"
-            # Rebalance rather than repartition: adaptive execution splits a large bucket over
-            # several tasks and files instead of sending all of it to one task.
-            (merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
-             .parquet(target))
-            commits = self.spark.createDataFrame(
-                [(b, f"{target}/{BUCKET}={b}", version) for b in touched],
-                "bucket int, folder string, version string",
-            ).withColumn("committed_at", F.current_timestamp())
-            commits.write.mode("append").parquet(self._log)
-        finally:
-            incoming.unpersist()
+        tagged = incoming.withColumn(BUCKET, self._bucket())
+        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        if not touched:
+            return self.read(incoming.schema)
+        current = self._folders()
+        paths = [current[b] for b in touched if b in current]
+        rows = tagged
+        if paths:
+            stored = self.spark.read.schema(incoming.schema).parquet(*paths)
+            rows = stored.withColumn(BUCKET, self._bucket()).unionByName(tagged)
+        merged = latest_per_key(rows, [*self.keys, BUCKET], self.order)
+        version = uuid.uuid4().hex
+        target = f"{self.path}/v-{version}"
+        # Rebalance rather than repartition: adaptive execution splits a large bucket over
+        # several tasks and files instead of sending all of it to one task.
+        (merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
+         .parquet(target))
+        commits = self.spark.createDataFrame(
+            [(b, f"{target}/{BUCKET}={b}", self._number + 1, self.buckets) for b in touched],
+            "bucket int, folder string, number long, buckets int")
+        commits.coalesce(1).write.mode("append").parquet(self._log)
+        self._drop_superseded({b: f"{target}/{BUCKET}={b}" for b in touched})
         return self.read(incoming.schema)

@@ -51,6 +51,14 @@ def arrivals_by_state_month(fact: DataFrame, states: DataFrame) -> DataFrame:
     return out.select("code_state", "state_name", "arrival_year", "arrival_month", "arrivals")
 
 
+def daily_state_port_matrix(fact: DataFrame, states: DataFrame, ports: DataFrame) -> DataFrame:
+    """Arrivals per destination state, port of entry and arrival day, with the names of both."""
+    counts = fact.groupBy("code_state", "code_port", "arrival_date").agg(F.count(F.lit(1)).alias("arrivals"))
+    out = _lookup(counts, states, "code_state", "state_code", ["state_name"])
+    out = _lookup(out, ports, "code_port", "port_code", ["port_city"])
+    return out.select("code_state", "state_name", "code_port", "port_city", "arrival_date", "arrivals")
+
+
 def top_ports_per_month(fact: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` busiest ports in each arrival month; ties share a rank and all are kept."""
     counts = (fact.groupBy("arrival_year", "arrival_month", "code_port")
@@ -283,10 +291,14 @@ def visa_pivot_by_port(fact: DataFrame, visa_ids: tuple[int, ...] = (1, 2, 3)) -
         F.count(F.lit(1)).alias("total"))
 
 
-def approx_distinct_travellers_by_country(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct admission numbers per country of residence (HyperLogLog++ sketch)."""
+def approx_distinct_travellers_by_country(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct admission numbers per country of residence.
+
+    The HyperLogLog sketch keeps small groups as exact lists, so they have no error.
+    """
     return fact.groupBy("code_country_origin").agg(
-        F.approx_count_distinct("admnum", rsd).cast("double").alias("travellers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("admnum").cast("bigint"), lg_config_k))
+        .cast("double").alias("travellers_estimate"))
 
 
 def approx_stay_quantiles_by_visatype(fact: DataFrame, accuracy: int = 10000) -> DataFrame:

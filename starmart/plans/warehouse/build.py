@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -227,7 +229,15 @@ def source_count_reconciliation(wh: Warehouse, warehouse: str) -> DataFrame:
 
 # --- incremental loads -------------------------------------------------------------------------
 
-LOAD_PARTITIONS = (*schemas.FACT_PARTITION_COLUMNS, "year", "month")
+def month_dir(fact_path: str, year: int, month: int) -> str:
+    """The folder of one reporting month; arrival days are folders below it."""
+    return f"{fact_path}/year={year}/month={month}"
+
+
+def stage_by_month(arrivals: DataFrame, path: str) -> DataFrame:
+    """Arrivals stored by reporting month, so that loading a month reads only its own files."""
+    write_partitioned(arrivals, path, ("i94yr", "i94mon"))
+    return arrivals.sparkSession.read.schema(arrivals.schema).parquet(path)
 
 
 def load_month(inputs: RawInputs, codebook: CodeBook, stored_dims: dict[str, DataFrame],
@@ -235,16 +245,15 @@ def load_month(inputs: RawInputs, codebook: CodeBook, stored_dims: dict[str, Dat
     """Add or reload reporting month (``year``, ``month``) in the day-partitioned fact at
     ``fact_path``.
 
-    Under each arrival day folder, rows are further partitioned by their reporting year and month,
-    and the write replaces only this month's folders (dynamic partition overwrite). Rows of other
-    months stay, even in arrival days shared through late records, and a rerun of the month replaces
-    its own rows rather than adding a second copy. A stopped run leaves other months untouched and
-    is repaired by rerunning the month.
+    Each reporting month has a folder of its own with a folder per arrival day below, and the write
+    replaces the whole month: days that the new load lacks go too. Other months stay, even where
+    they share arrival days through late records. A stopped run leaves other months untouched and is
+    repaired by rerunning the month.
     """
     month_rows = inputs.arrivals.where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month)))
     fact = gate_fact(clean_fact(month_rows, codebook), stored_dims, codebook.bound,
                      already_checked=("port", "country", "mode", "visa"))
-    write_partitioned(fact, fact_path, LOAD_PARTITIONS, mode="overwrite", dynamic=True)
+    write_partitioned(fact.drop("year", "month"), month_dir(fact_path, year, month), schemas.FACT_PARTITION_COLUMNS)
 
 
 def read_loaded_fact(spark: SparkSession, fact_path: str) -> DataFrame:
@@ -267,8 +276,9 @@ def incremental_load(inputs: RawInputs, warehouse: str,
     wh = Warehouse(inputs)
     dims = write_dimensions(wh, warehouse)
     fact_path = table_dir(warehouse, FACT_NAME)
-    for year, month in (months if months is not None else reporting_months(inputs.arrivals)):
-        load_month(inputs, wh.codebook, dims, fact_path, year, month)
+    staged = replace(inputs, arrivals=stage_by_month(inputs.arrivals, f"{warehouse}/staged_arrivals"))
+    for year, month in (months if months is not None else reporting_months(staged.arrivals)):
+        load_month(staged, wh.codebook, dims, fact_path, year, month)
     return read_loaded_fact(spark, fact_path)
 
 

@@ -20,12 +20,11 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: st
 
     Rows are first rebalanced on the partition columns so each partition folder gets a few
     well-sized files instead of one small file per task and day. With ``dynamic`` an overwrite
-    replaces only the partitions present in ``df``.
+    replaces only the partitions present in ``df``; without it the whole table, whatever the session's
+    own setting is.
     """
     writer = df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     raw = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value"))
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     return (raw.where(F.length("value") > 0)
             .select("file", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
             .select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,7 +98,7 @@ def test_rerun_after_a_partial_month_leaves_one_copy(spark, tables_dir, scratch)
     partial = month_rows.where(F.pmod(F.col("cicid"), F.lit(3)) == 0)
     from starmart.sources.sinks import write_partitioned
 
-    write_partitioned(partial, fact_path, B.LOAD_PARTITIONS, dynamic=True)
+    write_partitioned(partial.drop("year", "month"), B.month_dir(fact_path, first_year, first_month), ["arrival_year", "arrival_month", "arrival_day"])
     B.load_month(inputs, wh.codebook, dims, fact_path, first_year, first_month)
     assert compare(B.read_loaded_fact(spark, fact_path), wh.fact.toPandas()) == []
 
@@ -121,3 +123,22 @@ def test_stored_warehouse_answers_sql(spark, built):
         WHERE f.arrival_year = 2016
     """).first()
     assert row["n"] <= counts["immigration"] and row["ports"] >= 1
+
+
+def test_reloading_a_month_removes_days_it_no_longer_has(spark, tables_dir, scratch):
+    from dataclasses import replace
+
+    inputs = read_inputs(spark, tables_dir)
+    wh = Warehouse(inputs)
+    dims = B.write_dimensions(wh, scratch)
+    fact_path = B.table_dir(scratch, B.FACT_NAME)
+    (year, month), (other_year, other_month), *_ = B.reporting_months(inputs.arrivals)
+    for y, m in ((year, month), (other_year, other_month)):
+        B.load_month(inputs, wh.codebook, dims, fact_path, y, m)
+    before = B.read_loaded_fact(spark, fact_path).groupBy("year", "month", "arrival_date").count().collect()
+    gone = next(r.arrival_date for r in before if (r.year, r.month) == (year, month))
+    day = (gone - dt.date(1960, 1, 1)).days
+    for arrivals, left in ((inputs.arrivals.where(F.col("arrdate") != day), lambda r: r.arrival_date != gone), (inputs.arrivals.limit(0), lambda r: False)):
+        B.load_month(replace(inputs, arrivals=arrivals), wh.codebook, dims, fact_path, year, month)
+        after = B.read_loaded_fact(spark, fact_path).groupBy("year", "month", "arrival_date").count().collect()
+        assert sorted(after) == sorted(r for r in before if (r.year, r.month) != (year, month) or left(r))

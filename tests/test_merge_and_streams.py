@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
 from starmart.operators.merge import KeyedTable, latest_per_key
 from starmart.plans.records.arrivals import amendment_order, latest_versions, merge_arrival_amendments
 from starmart.sources.tables import read_input
@@ -134,3 +135,15 @@ def test_streaming_fact_ingest_resumes_without_loss_or_repeats(spark, scratch, t
     stream_arrivals_to_fact(spark, src, cb, fact, ckpt)
     again = stream_arrivals_to_fact(spark, src, cb, fact, ckpt)
     assert compare(again, clean_fact(arrivals, cb).toPandas()) == []
+
+
+def test_a_keyed_table_keeps_its_buckets_and_few_old_folders(spark, scratch):
+    from pathlib import Path
+
+    table = KeyedTable(spark, f"{scratch}/kept", "k", [F.col("v")], buckets=2)
+    for version in range(4):
+        table.merge(spark.range(50).selectExpr("id as k", f"{version} as v"))
+    assert {r.v for r in table.read().collect()} == {3} and table.read().count() == 50
+    assert len(list(Path(f"{scratch}/kept").glob("v-*/kt_bucket=*"))) == 4
+    with pytest.raises(ValueError):
+        KeyedTable(spark, f"{scratch}/kept", "k", [F.col("v")], buckets=3).read()

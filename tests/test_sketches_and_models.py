@@ -91,15 +91,14 @@ def test_each_port_sits_in_its_nearest_climate(spark, tables_dir):
         assert np.isclose(np.linalg.norm(x - centres[row.climate]), np.linalg.norm(x - centres[nearest]))
 
 
-def test_forecast_matches_a_least_squares_line(spark):
-    # Made-up monthly history: port P grows by 10 a month, port Q has a single month.
-    rows = [("P", 2016, m, 1) for m in range(1, 5) for _ in range(10 * m)] + [("Q", 2016, 12, 1)] * 3
-    f = spark.createDataFrame(rows, "code_port string, arrival_year int, arrival_month int, one int")
+def test_forecast_follows_a_least_squares_line(spark):
+    # Made-up months 1 to 4: P grows by 10 a month, Q has arrivals in month 1 only, one date is absurd.
+    rows = [("P", 2016, m, 2016, m) for m in range(1, 5) for _ in range(10 * m)] + [("Q", 2016, 1, 2016, 1)] * 10 + [("Q", 2059, 12, 2016, 2)]
+    f = spark.createDataFrame(rows, "code_port string, arrival_year int, arrival_month int, year int, month int")
     got = {r["code_port"]: r for r in M.forecast_port_arrivals(f).collect()}
-    assert (got["P"]["forecast_year"], got["P"]["forecast_month"]) == (2016, 5)
-    assert math.isclose(got["P"]["forecast_arrivals"], 50.0)
-    assert (got["Q"]["forecast_year"], got["Q"]["forecast_month"]) == (2017, 1)
-    assert math.isclose(got["Q"]["forecast_arrivals"], 3.0)
+    assert {(r["forecast_year"], r["forecast_month"], r["history_months"]) for r in got.values()} == {(2016, 5, 4)}
+    assert math.isclose(got["P"]["forecast_arrivals"], 50.0) and got["P"]["last_arrivals"] == 40
+    assert got["Q"]["forecast_arrivals"] == 0 and got["Q"]["last_arrivals"] == 0  # 10, 0, 0, 0 falls by 3 a month
 
 
 def test_departure_scores_are_probabilities_for_open_records(spark, tables_dir):

@@ -57,31 +57,6 @@ def test_arrivals_are_staged_unchanged(spark, tables_dir, scratch):
     assert compare(staged, read_input(spark, tables_dir, "arrivals").toPandas()) == []
 
 
-def test_sas_reader_plumbing_with_a_stand_in_decoder(spark, tables_dir, scratch):
-    """The executor-side reader lists files, decodes each in chunks and types the columns; a CSV
-    decoder stands in for the SAS one because no SAS file can be written here."""
-    import pandas as pd
-
-    from starmart.sources.sas import read_sas
-
-    raw = read_input(spark, tables_dir, "arrivals").limit(50).toPandas()
-    raw.loc[0, "depdate"] = float("nan")
-    raw.iloc[:25].to_csv(f"{scratch}/m1.sas7bdat", index=False)
-    raw.iloc[25:].drop(columns=["occup"]).to_csv(f"{scratch}/m2.sas7bdat", index=False)
-
-    def csv_chunks(handle, encoding, chunk_rows):
-        return pd.read_csv(handle, chunksize=chunk_rows, encoding=encoding,
-                           dtype={c: str for c in raw.columns if raw[c].dtype == object})
-
-    got = read_sas(spark, [f"{scratch}/m1.sas7bdat", f"{scratch}/m2.sas7bdat"], chunk_rows=10,
-                   decoder=csv_chunks)
-    assert got.columns == schemas.column_names(schemas.ARRIVALS_DDL)
-    rows = got.collect()
-    assert len(rows) == 50
-    assert sum(r["depdate"] is None for r in rows) == int(raw["depdate"].isna().sum())
-    assert sum(r["occup"] is None for r in rows) >= 25
-
-
 def test_delimited_round_trip_keeps_edge_spaces_separators_and_nulls(spark, scratch):
     rows = [("Alder ", " Alpha", "a;b", None), ("Birch", "", 'say "hi"', "x")]
     df = spark.createDataFrame(rows, "city string, state string, note string, extra string")
@@ -102,3 +77,23 @@ def test_command_line_lists_and_runs_jobs(spark, tables_dir, scratch, capsys):
     assert "build_warehouse:" in listed and "dim_port:" in listed
     assert main(["dim_mode", tables_dir, "--out", f"{scratch}/modes"]) == 0
     assert spark.read.parquet(f"{scratch}/modes").count() == 4
+
+
+def test_a_full_overwrite_ignores_the_session_setting(spark, scratch):
+    from starmart.sources.sinks import write_partitioned
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for days in (5, 2):
+            write_partitioned(spark.range(days).selectExpr("id", "id as day"), f"{scratch}/t", ["day"])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert spark.read.parquet(f"{scratch}/t").count() == 2
+
+
+def test_an_empty_last_line_counts(spark, scratch):
+    from starmart.sources.text import read_text_lines
+
+    with open(f"{scratch}/lines.txt", "w", newline="") as f:
+        f.write("a\n\n")
+    assert [(r.line_no, r.line) for r in read_text_lines(spark, f"{scratch}/lines.txt").collect()] == [(1, "a"), (2, "")]
