@@ -32,6 +32,7 @@ from starmart.llm.words import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MOST_CHUNKS = 500_000  # distinct stretches of text remembered at a time
+MOST_PIECES = 300_000
 QUERY_PIECES = 50_000
 LONGEST = 1_000  # bytes; the query takes a round per merge, so longer pieces go to the tiktoken library
 
@@ -92,6 +93,7 @@ class BytePairs:
         self._db.register("ranks", pa.table({"token": pa.array(self._ranks.values(), pa.int32()),
                                              "bytes": [b.decode("latin-1") for b in self._ranks]}))
         self._db.execute(_TABLES)
+        self._known: dict[bytes, list[int]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -114,11 +116,14 @@ class BytePairs:
 
     def _learn(self, chunks: list[str]) -> None:
         split = [[p.encode() for p in _PIECES.findall(c)] for c in chunks]
-        known = {p: [self._ranks[p]] if p in self._ranks else None for p in chain.from_iterable(split)}
-        fresh = [p for p, ids in known.items() if ids is None]
-        short = [p for p in fresh if len(p) <= LONGEST]
+        if len(self._known) > MOST_PIECES:
+            self._known.clear()
+        known = self._known
+        fresh = {p for p in chain.from_iterable(split) if p not in known}
+        known.update((p, [self._ranks[p]]) for p in fresh if p in self._ranks)
+        short = [p for p in fresh if p not in known and len(p) <= LONGEST]
         known.update(zip(short, self._merge(short)))
-        known.update((p, self._library.encode_ordinary(p.decode())) for p in fresh if len(p) > LONGEST)
+        known.update((p, self._library.encode_ordinary(p.decode())) for p in fresh if p not in known)
         found = [list(chain.from_iterable(known[p] for p in pieces)) for pieces in split]
         ends = self._first[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         self._first = np.concatenate([self._first, ends])
