@@ -65,7 +65,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of each document's ids, read back from compact token files."""
     folder = new_run_dir(spark, "token-files")
     write_token_files(table(spark, tables_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, folder, with_ids=False).select("doc_id", "start", "n_tokens", F.col("crc32").alias("ids_crc32"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ million tokens of whole documents; ``part`` and ``block`` number the blocks in a
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -125,10 +126,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
      .write.option("compression", "zstd").parquet(f"{folder}/blocks"))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens`` and ``ids``.
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """Each document's ``doc_id``, ``start`` (tokens of all documents before it), ``n_tokens``, ``crc32`` and ``ids``.
 
-    ``ids`` holds unsigned 32-bit little-endian numbers, the end id last.
+    ``ids`` holds unsigned 32-bit little-endian numbers, the end id last, and ``crc32`` is their checksum.
+    Without ``with_ids``, ``ids`` is null, for readers that only compare checksums.
     """
     by_rank = np.array(spark.read.parquet(f"{folder}/ranks").first()[0], np.uint32)
     stored = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
@@ -148,8 +150,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ids = by_rank[decode_ranks(row["control"], row["data"], row["n_tokens"])].astype("<u4")
                 ends = np.cumsum(sizes)
                 made = [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+                sums = pa.array([zlib.crc32(m) for m in made], pa.int64())
+                made = made if with_ids else [None] * len(made)
                 yield pa.RecordBatch.from_arrays([pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(row["start"] + ends - sizes),
-                                                  pa.array(sizes), pa.array(made, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+                                                  pa.array(sizes), sums, pa.array(made, pa.binary())],
+                                                 ["doc_id", "start", "n_tokens", "crc32", "ids"])
 
     return (stored.join(starts, ["part", "block"]).select("n_tokens", "doc_ids", "sizes", "control", "data", "start")
-            .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary"))
+            .mapInArrow(decode, "doc_id long, start long, n_tokens long, crc32 long, ids binary"))

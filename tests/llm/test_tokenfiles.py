@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -56,7 +57,9 @@ def test_files_hold_all_documents_in_order(spark, path, library, scratch):
         ids = [*library(text), 2]
         expected.append((i, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)
-    assert [(*x[:3], bytes(x[3])) for x in got] == expected
+    assert [(*x[:3], bytes(x[4])) for x in got] == expected
+    assert [x[3] for x in got] == [zlib.crc32(x[3]) for x in expected]
+    assert {x.ids for x in tokenfiles.read_token_files(spark, f"{scratch}/out", with_ids=False).collect()} == {None}
 
 
 def test_empty_table(spark, path, scratch):
