@@ -8,7 +8,7 @@ reports over it. Every step is a DataFrame-to-DataFrame function so Catalyst pla
 Subpackages:
 
 * ``sources``   readers and writers (Parquet with declared schemas, delimited text, numbered text
-                lines, SAS7BDAT files).
+                lines).
 * ``functions`` Column expressions: SAS day counts, date parsing, text cleaning, rounding.
 * ``operators`` reusable DataFrame operators: size-checked semi and anti joins, keyed merges,
                 deduplication, ranking, shares, profiles.

@@ -1,4 +1,4 @@
-"""Readers and writers: declared-schema Parquet, delimited text, numbered text lines, SAS files."""
+"""Readers and writers: declared-schema Parquet, delimited text, numbered text lines."""
 
 from starmart.sources.delimited import read_delimited, write_delimited
 from starmart.sources.sinks import read_stored, write_partitioned, write_table
