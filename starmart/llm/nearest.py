@@ -62,12 +62,11 @@ def best_in_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.n
         score[np.take_along_axis(own, first, 1)] = -np.inf
         reach = np.sort(score, axis=1)[:, -k] if score.shape[1] >= k else np.full(len(score), -np.inf)
         slack = 1e-9 * np.sqrt((q[part] ** 2).sum(1))
-        row, col = np.nonzero((bound >= (reach - slack * length.max(initial=0) - 0.5)[:, None]) & ~own)
+        need = (reach - slack * length.max(initial=0) - 0.5)[:, None]
+        alive = (bound >= need) & ~own
         for statistics, n in levels[1:]:
-            of_query = segment_statistics(q[part], n)
-            keep = np.concatenate([_exact(of_query[row[i:i + _PAIRS]], statistics[col[i:i + _PAIRS]]) for i in range(0, len(row), _PAIRS)] or [np.empty(0)])
-            keep = keep >= reach[row] - slack[row] * length[col] - 0.5
-            row, col = row[keep], col[keep]
+            alive &= segment_statistics(q[part], n) @ statistics.T >= need
+        row, col = np.nonzero(alive)
         score = np.concatenate([_exact(exact_q[part][row[i:i + _PAIRS]], exact_x[col[i:i + _PAIRS]]) for i in range(0, len(row), _PAIRS)] or [np.empty(0)])
         score = np.array([int(s) for s in score], np.int64) if wide else score.astype(np.int64)
         order = np.lexsort((col, -score, row))
