@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 BLOCK = 8192  # candidates
 SLICE = 512  # queries compared at a time
 LEVELS = (2, 4, 8, 16)  # segments
-_PAIRS = 1 << 17
 
 
 def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
@@ -38,11 +37,6 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([mean * root, np.sqrt(np.maximum(square - mean**2, 0)) * root])
 
 
-def _exact(q: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Row-wise integer inner products."""
-    return np.einsum("ij,ij->i", q, x)
-
-
 def best_in_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, k: int) -> Iterator[tuple]:
     """``query``, ``vec`` and ``score`` arrays of each slice's ``k`` best matches; ties go to smaller ids."""
     order = np.argsort(ids, kind="stable")
@@ -66,9 +60,10 @@ def best_in_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.n
         alive = (bound >= need) & ~own
         for statistics, n in levels[1:]:
             alive &= segment_statistics(q[part], n) @ statistics.T >= need
-        row, col = np.nonzero(alive)
-        score = np.concatenate([_exact(exact_q[part][row[i:i + _PAIRS]], exact_x[col[i:i + _PAIRS]]) for i in range(0, len(row), _PAIRS)] or [np.empty(0)])
-        score = np.array([int(s) for s in score], np.int64) if wide else score.astype(np.int64)
+        open_columns = np.flatnonzero(alive.any(0))
+        row, col = np.nonzero(alive[:, open_columns])
+        score = (exact_q[part] @ exact_x[open_columns].T)[row, col]
+        col, score = open_columns[col], np.array(score.tolist() if wide else score, np.int64)
         order = np.lexsort((col, -score, row))
         row, col, score = row[order], col[order], score[order]
         rank = np.arange(len(row)) - np.searchsorted(row, row)
