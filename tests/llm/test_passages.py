@@ -5,6 +5,7 @@ import random
 import pytest
 
 from starmart.llm.passages import drop_repeated_passages
+from starmart.llm.words import Words
 
 SCHEMA = "doc_id long, text string, block string, doc string"
 
@@ -55,5 +56,16 @@ def test_shards_and_blocks_give_the_same(spark, monkeypatch):
     assert sorted((tuple(r) for r in got), key=str) == expected(rows, 5)
 
 
+def test_different_passages_with_one_name_stay(spark):
+    """These made-up pairs of words differ, but the last 48 bits of their hashes don't."""
+    a, b = "w4350 w5865", "w1052 w5942"
+    value = [int(w.windows(w.hashes(), 2)[1][0]) for w in (Words([a.encode()]), Words([b.encode()]))]
+    assert value[0] != value[1] and (value[0] ^ value[1]) % (1 << 48) == 0
+    rows = [(i, t, None, None) for i, t in enumerate([a, b, f"x {b} y", f"{a} {b}", f"{b} z"])]
+    for some in (rows[:2], rows):
+        got = drop_repeated_passages(spark.createDataFrame(some, SCHEMA), 2).collect()
+        assert sorted((tuple(r) for r in got), key=str) == expected(some, 2)
+
+
 def test_empty_table(spark):
     assert drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
