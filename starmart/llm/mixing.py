@@ -55,13 +55,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], total: float, mos
                          .otherwise(F.col("bound")).cast("double").alias("target"))
 
 
+def _row_hash(id_col: str, text_col: str, source_col: str) -> Column:
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col), F.lit("source"), F.col(source_col))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total: float = 1.5, most: float = 2.0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 quality: Column | None = None) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns, per row of ``docs``: ``doc_id``, ``size`` (its words), ``source_size``, ``target`` (both of its
-    source) and ``taken``, a multiple of ``size``: once per complete epoch, once more if it is sampled.
+    source), ``taken``, a multiple of ``size``: once per complete epoch, once more if it is sampled, and
+    ``row_hash``, by which :func:`repeat_by_mix` finds the row again.
     ``quality`` is a positive weight, by default :func:`usual_word_length`. The sample ends at the
     document whose inclusion leaves the source nearest its target. Null and empty texts have size 0; rows
     without an id draw their keys from their text. Repeated rows share their fate.
@@ -72,8 +77,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total: fl
         quality = usual_word_length(text, size)
     exponential = -F.log(F.greatest(drawn, F.lit(1e-18))) / quality
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), size.alias("size"), F.col(source_col).alias("source"),
-                       exponential.alias("drawn"))
-    rows = rows.select("doc_id", "size", "source", F.floor(F.col("drawn") / (1 + F.col("drawn")) * (1 << KEY_BITS)).alias("key"))
+                       exponential.alias("drawn"), _row_hash(id_col, text_col, source_col).alias("row_hash"))
+    rows = rows.select("doc_id", "size", "source", "row_hash", F.floor(F.col("drawn") / (1 + F.col("drawn")) * (1 << KEY_BITS)).alias("key"))
     rows = settled(rows)
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total, most)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -97,7 +102,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total: fl
     sources = sources.join(cut.withColumnRenamed("source", "of"), F.expr("source <=> of"), "left").drop("of")
     sampled = F.coalesce(F.col("key") <= F.col("cut"), F.lit(False)).cast("int")
     return (rows.join(sources.withColumnRenamed("source", "of"), F.expr("source <=> of"))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("epochs") + sampled)).cast("long").alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("epochs") + sampled)).cast("long").alias("taken"), "row_hash"))
 
 
 def _within(rows: DataFrame, ends: DataFrame, bits: int) -> DataFrame:
@@ -106,10 +111,15 @@ def _within(rows: DataFrame, ends: DataFrame, bits: int) -> DataFrame:
     return rows.where("size > 0").join(ends, F.expr(f"source <=> of and shiftright(key, {bits}) = range")).drop("of")
 
 
-def repeat_by_mix(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def repeat_by_mix(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, from the rows of :func:`mix_sources`.
 
-    Rows without words can't be taken and go, as do rows without an id, which the mix can't name.
+    Rows are told apart by id, text and source, so those without an id take part. Rows without words can't
+    be taken and go.
     """
-    times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias(id_col)).agg(F.max(F.expr("taken div size")).cast("int").alias("__times"))
-    return docs.join(times, id_col).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)
+    times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("__id"), F.col("row_hash").alias("__of")).agg(
+        F.max(F.expr("taken div size")).cast("int").alias("__times"))
+    same = (F.col("__row") == F.col("__of")) & F.col(id_col).cast("long").eqNullSafe(F.col("__id"))
+    named = docs.withColumn("__row", _row_hash(id_col, text_col, source_col))
+    return named.join(times, same).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)

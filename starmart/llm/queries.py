@@ -58,7 +58,7 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a mix of one and a half times the corpus takes of each document."""
-    return mix_sources(table(spark, tables_dir, "documents"), weights=(3, 1, 2), total=1.5, most=2.0)
+    return mix_sources(table(spark, tables_dir, "documents"), weights=(3, 1, 2), total=1.5, most=2.0).drop("row_hash")
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,6 +70,15 @@ def test_rows_repeat_as_taken(spark):
     assert out.count() == sum(x.taken // x.size for x in mixed.collect() if x.size)
 
 
+def test_rows_without_an_id_repeat_too(spark):
+    rows = [(None if i % 3 else i // 6, f"w{i} " * (i % 7), s, n, x) for i, _, s, n, x in rows_of(3, {"a": 40, "b": 90, None: 9})]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed, out = mix_sources(docs), repeat_by_mix(docs, mix_sources(docs)).collect()
+    taken = sorted((str(x.doc_id), x.size) for x in mixed.collect() if x.size for _ in range(x.taken // x.size))
+    assert sorted((str(x.doc_id), len(x.text.split())) for x in out) == taken
+    assert any(x.doc_id is None for x in out)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b", None, 1, "x"), (None, "a b", None, 1, "x"), (1, "a", None, 1, "x"), (1, "a", None, 1, "x")], SCHEMA)
     assert mix_sources(docs).count() == 4
