@@ -165,15 +165,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", t
     included. Rows without an id take part, and have a null ``component_id`` if no row of their component
     has an id. Repeated rows stay. Other columns are not read.
     """
+    return _grouped(docs, shingle, id_col, text_col).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash`` and ``fingerprint``, and both of the first row of its component that has an id."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [fingerprint(t, shingle) for t in as_bytes(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(made, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(made, pa.int64())],
+                                             ["doc_id", "text_hash", "fingerprint"])
 
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    docs = settled(docs.mapInArrow(prints, "doc_id long, fingerprint long"))
-    distinct = settled(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    docs = settled(docs.mapInArrow(prints, "doc_id long, text_hash long, fingerprint long"))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    distinct = settled(docs.groupBy("fingerprint").agg(F.min(named).alias("first")))
     n_buckets = distinct.count() * 120 // _KEYS_PER_BUCKET + 1
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,17 +194,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", t
              .groupBy("bucket").applyInArrow(_links, "a long, b long"))
     groups = connected(links).withColumnRenamed("node", "fingerprint")
     distinct = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = distinct.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = distinct.join(smallest, "component").select("fingerprint", "component_id")
-    return docs.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = distinct.groupBy("component").agg(F.min("first").alias("first"))
+    firsts = distinct.drop("first").join(smallest, "component").select("fingerprint", "first")
+    return docs.join(firsts, "fingerprint").select("doc_id", "text_hash", "fingerprint", "first")
 
 
-def one_of_each_group(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id") -> DataFrame:
+def one_of_each_group(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near-duplicates: the smallest id of each group stays, once.
 
-    Rows without an id stay: they can't be told from others that have none.
+    Rows are told apart by id and text, so different texts under one id are judged separately. Rows without
+    an id stay: they can't be told from others that have none.
     """
-    groups = near_duplicates(docs, shingle, id_col)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    kept = docs.join(copies, id_col, "left_anti")
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).union(kept.where(F.col(id_col).isNull()))
+    groups = _grouped(docs, shingle, id_col, text_col)
+    copies = groups.where("doc_id is not null and struct(doc_id, text_hash) <> struct(first.doc_id, first.text_hash)")
+    copies = copies.select(F.col("doc_id").alias(id_col), F.col("text_hash").alias("__text")).distinct()
+    kept = docs.withColumn("__text", F.xxhash64(text_col)).join(copies, [id_col, "__text"], "left_anti")
+    once = kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col, "__text"])
+    return once.union(kept.where(F.col(id_col).isNull())).select(*docs.columns)

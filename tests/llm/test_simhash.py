@@ -113,3 +113,9 @@ def test_odd_rows(spark):
     assert sorted(got, key=str) == sorted([(None, 5), (5, 5), (5, 5), (7, 5), (None, None)], key=str)
     assert sorted((x.doc_id for x in simhash.one_of_each_group(docs).collect()), key=str) == [5, None, None]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_are_judged_separately(spark):
+    a, b, c = "a b c d e f", "one two three four five", "red green blue grey black"
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, a), (2, c)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.one_of_each_group(docs).collect())) == [(1, a), (1, b), (2, c)]
