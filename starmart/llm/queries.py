@@ -22,6 +22,7 @@ from starmart.llm.rules import judge_quality
 from starmart.llm.simhash import near_duplicates
 from starmart.llm.sitequality import classify_quality
 from starmart.llm.tokenfiles import read_token_files, write_token_files
+from starmart.llm.whitening import whiten
 from starmart.session import new_run_dir
 
 
@@ -99,3 +100,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of being good, from its text, its source and the language there."""
     return classify_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the four components of most variance, scaled to variance one."""
+    return whiten(table(spark, tables_dir, "embeddings"), count=4, scale=256)
