@@ -22,6 +22,7 @@ from starmart.llm.rules import judge_quality
 from starmart.llm.simhash import near_duplicates
 from starmart.llm.sitequality import classify_quality
 from starmart.llm.tokenfiles import read_token_files, write_token_files
+from starmart.llm.warc import read_archives, write_archives
 from starmart.llm.whitening import whiten
 from starmart.session import new_run_dir
 
@@ -105,3 +106,10 @@ def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector along the four components of most variance, scaled to variance one."""
     return whiten(table(spark, tables_dir, "embeddings"), count=4, scale=256)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What web archives hold of each page, read back from them."""
+    folder = new_run_dir(spark, "archives")
+    write_archives(table(spark, tables_dir, "pages"), folder, smallest=100)
+    return read_archives(spark, folder, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "record_id")

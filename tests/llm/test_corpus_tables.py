@@ -8,7 +8,7 @@ import corpus_pipeline
 from starmart.llm import queries
 
 NAMES = ["repeated_passages", "token_counts", "byte_pair_round_trip", "source_mix", "token_files", "nearest_vectors",
-         "near_duplicate_groups", "quality_rules", "personal_data_spans", "site_quality"]
+         "near_duplicate_groups", "quality_rules", "personal_data_spans", "site_quality", "page_archives", "whitened_vectors"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -16,6 +16,10 @@ def test_query_covers_the_odd_tables(spark, odd_dir, name):
     rows = getattr(queries, name)(spark, odd_dir).collect()
     if name == "nearest_vectors":
         assert {r.query_id % 50 for r in rows} == {0} and {r.rank for r in rows} == {1, 2, 3, 4, 5}
+    elif name == "page_archives":
+        assert len(rows) == spark.read.parquet(f"{odd_dir}/pages.parquet").count()
+    elif name == "whitened_vectors":
+        assert {r.component for r in rows} == {1, 2, 3, 4}
     elif name != "token_counts":
         assert len(rows) == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
 
