@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import anti_join
+from starmart.operators.checks import check_tables
 from starmart.plans.analytics import reports as R
 from starmart.plans.climate import series as C
 from starmart.plans.codebook import CodeBook, block_entries, field_dictionary as parse_fields
@@ -20,8 +21,12 @@ from starmart.plans.models import learn as M
 from starmart.plans.records import arrivals as A
 from starmart.plans.warehouse import build as B
 from starmart.plans.warehouse.model import Warehouse
+from starmart.plans.warehouse.refresh import RefreshedFact, refresh_in_periods
+from starmart.plans.warehouse.wide import denormalized
+from starmart.schemas import RAW_DDL
 from starmart.session import new_run_dir, table_path
 from starmart.sources import ingest as I
+from starmart.sources.sinks import write_table
 from starmart.sources.tables import read_input, read_inputs
 from starmart import streaming as S
 
@@ -164,6 +169,17 @@ def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     return B.check_unique_keys(spark, _built(spark, root))
 
 
+def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values in the stored lookup and temperature dimensions."""
+    return B.check_required_columns(spark, _built(spark, root))
+
+
+def check_staged_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the inputs, and port and state codes of arrivals that no airport or city has."""
+    return check_tables(spark, {name: table_path(root, name) for name in RAW_DDL},
+                        ["arrivals.i94port->airports.iata_code", "arrivals.i94addr->demographics.state_code"])
+
+
 def check_schema_types(spark: SparkSession, root: str) -> DataFrame:
     """Stored column types compared with the declared warehouse schemas."""
     return B.check_schema_types(spark, _built(spark, root))
@@ -182,6 +198,22 @@ def incremental_monthly_load(spark: SparkSession, root: str) -> DataFrame:
     return B.incremental_load(read_inputs(spark, root), new_run_dir(spark, "incremental"))
 
 
+def denormalize_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The gated fact joined with all eight dimensions, stored as one wide table."""
+    wh, out = _wh(spark, root), new_run_dir(spark, "wide_arrivals")
+    dims = B.write_dimensions(wh, out)
+    write_table(denormalized(B.stored_fact(wh, dims), dims, wh.bound), f"{out}/wide")
+    return spark.read.parquet(f"{out}/wide")
+
+
+def refresh_fact_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with the latest version of each record, refreshed in three runs as records were filed."""
+    inputs, out = read_inputs(spark, root), new_run_dir(spark, "refreshed")
+    wh = Warehouse(inputs)
+    fact = RefreshedFact(spark, B.table_dir(out, B.FACT_NAME), B.write_dimensions(wh, out), wh.codebook)
+    return refresh_in_periods(fact, inputs.arrivals, 3)
+
+
 # --- fact reports ---------------------------------------------------------------------------------
 
 def arrivals_by_country_month(spark: SparkSession, root: str) -> DataFrame:
@@ -373,6 +405,11 @@ def merge_arrival_amendments(spark: SparkSession, root: str) -> DataFrame:
                                       new_run_dir(spark, "arrival_versions"))
 
 
+def arrival_record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each arrival record with the dates from and to which it was on file."""
+    return A.arrival_record_history(read_input(spark, root, "arrivals"))
+
+
 def quarantine_rejected_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Records the cleaning step rejects, with the first failed check, written to quarantine."""
     return A.quarantine_rejected_arrivals(read_input(spark, root, "arrivals"), _codebook(spark, root),
@@ -477,6 +514,11 @@ def predict_departure_recorded(spark: SparkSession, root: str) -> DataFrame:
 
 # --- further reports ------------------------------------------------------------------------------
 
+def visitors_present_by_state_day(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors staying in each state on each calendar day."""
+    return R.visitors_present_by_state_day(refresh_fact_daily(spark, root), _codebook(spark, root).state)
+
+
 def arrivals_by_visapost(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per issuing office and visa group, with the number of ports used."""
     return R.arrivals_by_visapost(_wh(spark, root).fact)

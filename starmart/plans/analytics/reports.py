@@ -369,3 +369,31 @@ def late_records_by_port(fact_clean: DataFrame) -> DataFrame:
     late = fact_clean.where(F.col("arrival_date").isNotNull() & period.isNotNull() & (days > 0))
     return late.groupBy("code_port", band.alias("lateness")).agg(
         F.count(F.lit(1)).alias("records"), F.max(days).cast("int").alias("max_days_before"))
+
+
+DAYS_AT_ONCE = 10_000
+
+
+def visitors_present_by_state_day(fact: DataFrame, states: DataFrame) -> DataFrame:
+    """Stays that cover each calendar day, per destination state, with the state's name.
+
+    A stay lasts from arrival to departure, both days included; records without a departure, or with
+    one before the arrival, are no stays. A stay adds one on its first day and takes one away on the
+    day after its last. These changes are summed per state and day before anything is put in order,
+    and their running sum is the number of visitors until the next change. So a stay of fifty years
+    costs as much as one of a day.
+    """
+    stays = fact.where(F.col("departure_date") >= F.col("arrival_date"))
+    change = F.array(F.struct(F.col("arrival_date").alias("day"), F.lit(1).alias("change")),
+                     F.struct(F.date_add("departure_date", 1).alias("day"), F.lit(-1).alias("change")))
+    changes = (stays.select("code_state", F.explode(change).alias("c"))
+               .groupBy("code_state", F.col("c.day").alias("day")).agg(F.sum("c.change").alias("change")))
+    in_order = Window.partitionBy("code_state").orderBy("day")
+    spans = changes.select("code_state", "day", F.sum("change").over(in_order).alias("visitors"),
+                           F.date_sub(F.lead("day").over(in_order), 1).alias("last")).where("visitors > 0")
+    # Long spans are cut first, so that no array of days gets long.
+    part = F.explode(F.expr(f"sequence(day, last, interval {DAYS_AT_ONCE} days)"))
+    parts = spans.select("code_state", "visitors", "last", part.alias("first"))
+    until = F.least("last", F.date_add("first", DAYS_AT_ONCE - 1))
+    days = parts.select("code_state", "visitors", F.explode(F.sequence("first", until)).alias("day"))
+    return _lookup(days, states, "code_state", "state_code", ["state_name"]).select("code_state", "state_name", "day", "visitors")

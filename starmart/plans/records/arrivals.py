@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +89,20 @@ def merge_arrival_amendments(arrivals: DataFrame, table_path: str, pieces: int =
     return result
 
 
+def arrival_record_history(arrivals: DataFrame) -> DataFrame:
+    """Every version of each record with ``valid_from``, ``valid_to`` and ``is_current``.
+
+    Rows of one id filed on the same date are one version, for which the row that a merge would keep
+    stands. A version is valid from its filing date (NULL, the earliest, if it has none) to that of the
+    next. The rows of a version are reduced before versions are put in order, so no id's window is longer
+    than its filing dates.
+    """
+    versions = latest_per_key(arrivals.withColumn("valid_from", amendment_order()[0]), ["cicid", "valid_from"], amendment_order())
+    following = Window.partitionBy("cicid").orderBy(F.col("valid_from").asc_nulls_first())
+    return versions.select("*", F.lead("valid_from").over(following).alias("valid_to"),
+                           F.lead(F.lit(False), 1, True).over(following).alias("is_current"))
+
+
 def quarantine_rejected_arrivals(arrivals: DataFrame, codebook: CodeBook,
                                  path: str | None = None) -> DataFrame:
     """Records the cleaning step drops, each with the first failed check as ``reject_reason``.

@@ -4,8 +4,9 @@ Each ``NAME.sql`` file beside a job's code holds one query over the raw tables (
 ``codebook_lines``, ``demographics``, ``airports``, ``temperature_readings``) and over the results of
 other reference queries, referred to by their names (``dim_port``, ``fact_arrivals_gated``...).
 :func:`reference_sql` resolves those references into common table expressions, so each composed
-query runs on the raw tables alone. Two references are generated from the declared schemas: the
-column profile of the arrivals and the stored-type check of the warehouse.
+query runs on the raw tables alone. A few references are generated: the column profile, the
+stored-type check and the required-value check from the declared schemas, the refreshed fact and the
+record history from the queries they extend.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ def _bodies() -> dict[str, str]:
         bodies[path.stem] = text.strip()
     bodies["profile_arrival_columns"] = _profile_sql()
     bodies["check_schema_types"] = _schema_types_sql()
+    bodies["check_required_columns"] = _required_columns_sql()
+    # The gated fact over the latest version of each record instead of over all records.
+    latest = bodies["fact_arrivals_clean"].replace("FROM arrivals", "FROM merge_arrival_amendments")
+    bodies["refresh_fact_daily"] = bodies["fact_arrivals_gated"].replace("fact_arrivals_clean f", f"({latest}) f")
+    bodies["arrival_record_history"] = _history_sql(bodies["merge_arrival_amendments"])
     return bodies
 
 
@@ -80,3 +86,21 @@ def _schema_types_sql() -> str:
             rows.append(f"('{table}', '{col}', '{typ}', '{typ}', true)")
     return ("SELECT * FROM (VALUES " + ",\n".join(rows) +
             ") AS t(table_name, column_name, expected_type, actual_type, passed)")
+
+
+def _required_columns_sql() -> str:
+    rows = []
+    for table in schemas.REQUIRED_TABLES:
+        for col in schemas.type_names(schemas.WAREHOUSE_DDL[table]):
+            rows.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) FILTER ({col} IS NULL) AS null_rows, "
+                        f"count(*) FILTER ({col} IS NULL) = 0 AS passed FROM dim_{table}")
+    return "\nUNION ALL\n".join(rows)
+
+
+def _history_sql(latest: str) -> str:
+    """Versions with their validity: the latest row of each id and filing date instead of each id."""
+    filed = "CASE WHEN regexp_matches(dtadfile, '^[0-9]{8}$') THEN CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE) END"
+    versions = latest.replace("PARTITION BY cicid", f"PARTITION BY cicid, {filed}")
+    following = "OVER (PARTITION BY cicid ORDER BY valid_from NULLS FIRST)"
+    return (f"SELECT *, lead(valid_from) {following} AS valid_to, lead(false, 1, true) {following} AS is_current "
+            f"FROM (SELECT *, {filed} AS valid_from FROM ({versions}))")

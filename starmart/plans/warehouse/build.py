@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart import schemas
+from starmart.operators.checks import null_counts, required
 from starmart.operators.joins import anti_join
 from starmart.plans.codebook import CodeBook
 from starmart.plans.warehouse.model import (
@@ -56,10 +57,10 @@ def write_dimensions(wh: Warehouse, warehouse: str, parallel: int = 4) -> dict[s
 
     The dimensions are small and independent, so their write jobs are submitted from ``parallel``
     threads at once and share the cluster instead of running one after another. An error in any
-    write is raised here.
+    write is raised here; a NULL in a required column is one, and its table is not written.
     """
     spark = wh.inputs.arrivals.sparkSession
-    dims = wh.dimensions()
+    dims = {name: required(dim) if name in schemas.REQUIRED_TABLES else dim for name, dim in wh.dimensions().items()}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = [pool.submit(write_table, dim, table_dir(warehouse, name)) for name, dim in dims.items()]
         for future in futures:
@@ -166,6 +167,11 @@ def check_foreign_keys(spark: SparkSession, warehouse: str) -> DataFrame:
     return out.withColumn("passed", F.col("orphan_keys") == 0)
 
 
+def check_required_columns(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows with NULL in each column of the stored lookup and temperature dimensions."""
+    return _union_all(null_counts(read_table(spark, warehouse, name), name) for name in schemas.REQUIRED_TABLES)
+
+
 def check_unique_keys(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per stored dimension: key values held by more than one row, and rows with a NULL key."""
     rows = []

@@ -86,6 +86,9 @@ DIM_DDL = {
     "temperature": "port_code string, month int, avg_temperature double",
 }
 
+# Dimensions whose columns must all have a value.
+REQUIRED_TABLES = ("country", "port", "mode", "state", "visa", "temperature")
+
 # Every warehouse table, in build order; the fact is called "immigration" in the warehouse.
 WAREHOUSE_DDL = {**DIM_DDL, "immigration": FACT_DDL}
 
