@@ -145,16 +145,18 @@ def check_foreign_keys(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per foreign key of the fact: distinct fact key values with no equal dimension key.
 
     A NULL key counts as one value and never matches; a missing dimension matches nothing and a
-    missing fact has no keys. The fact is read once: each row is unpivoted into one (relation, key)
-    row per foreign key, keys as text (codes and months convert exactly), made distinct by a
-    partial aggregate, and anti-joined in one pass against the dimensions' keys tagged the same way.
+    missing fact has no keys. The fact is read once: its distinct key combinations, far fewer than
+    rows, are unpivoted into one (relation, key) row per foreign key, keys as text (codes and months
+    convert exactly), made distinct again, and anti-joined in one pass against the dimensions' keys
+    tagged the same way.
     """
     def key_row(label: str, cols) -> Column:
         parts = [F.col(c).cast("string") for c in cols] + [F.lit("")] * (2 - len(cols))
         return F.struct(F.lit(label).alias("relation"), parts[0].alias("k1"), parts[1].alias("k2"))
 
     fact = _read_or_empty(spark, warehouse, FACT_NAME)
-    fact_keys = (fact.select(F.explode(F.array(*[key_row(label, fc) for fc, _, _, label in FOREIGN_KEYS]))
+    key_columns = dict.fromkeys(c for cols, *_ in FOREIGN_KEYS for c in cols)
+    fact_keys = (fact.select(*key_columns).distinct().select(F.explode(F.array(*[key_row(label, fc) for fc, _, _, label in FOREIGN_KEYS]))
                              .alias("r")).select("r.*").distinct())
     dim_keys = _union_all(
         _read_or_empty(spark, warehouse, dim).select(key_row(label, dc).alias("r")).select("r.*")
@@ -282,7 +284,13 @@ def incremental_load(inputs: RawInputs, warehouse: str,
     wh = Warehouse(inputs)
     dims = write_dimensions(wh, warehouse)
     fact_path = table_dir(warehouse, FACT_NAME)
-    staged = replace(inputs, arrivals=stage_by_month(inputs.arrivals, f"{warehouse}/staged_arrivals"))
+    arrivals = inputs.arrivals
+    if months is not None:
+        wanted = [F.struct(F.lit(float(y)).alias("y"), F.lit(float(m)).alias("m")) for y, m in months]
+        arrivals = arrivals.where(F.struct(F.col("i94yr").alias("y"), F.col("i94mon").alias("m")).isin(*wanted))
+    if months is None or len(months) > 1:  # each month then reads its own files only
+        arrivals = stage_by_month(arrivals, f"{warehouse}/staged_arrivals")
+    staged = replace(inputs, arrivals=arrivals)
     for year, month in (months if months is not None else reporting_months(staged.arrivals)):
         load_month(staged, wh.codebook, dims, fact_path, year, month)
     return read_loaded_fact(spark, fact_path)

@@ -114,6 +114,9 @@ class RefreshedFact:
         run = uuid.uuid4().hex
         records = records.where("cicid is not null")
         taken = self._take(records, run)
+        if taken.isEmpty():
+            self._commit(run, records, set())
+            return 0
         added = gate_fact(clean_fact(taken.drop("old_day"), self.codebook), self.dims, self.codebook.bound)
         replaced = taken.where("old_day is not null").select(F.col("cicid").cast("bigint").alias("cicid"), "old_day")
         old_days = {r[0] for r in replaced.select("old_day").distinct().collect()}
