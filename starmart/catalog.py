@@ -9,10 +9,13 @@ merges, streaming sinks) write under a fresh folder inside the session's shared
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import anti_join
+from starmart.operators.sampling import sample_stored_rows
 from starmart.operators.checks import check_tables
 from starmart.plans.analytics import reports as R
 from starmart.plans.climate import series as C
@@ -373,8 +376,13 @@ def frequent_flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """One-percent random sample of warehouse arrivals, each month in proportion."""
-    return R.sample_by_month(_wh(spark, root).fact)
+    """One-percent random sample of warehouse arrivals, each month in proportion.
+
+    The records are sampled before they are cleaned and gated: each fact row stems from one record, so
+    this is a sample of the fact at a hundredth of the work.
+    """
+    inputs = read_inputs(spark, root)
+    return Warehouse(replace(inputs, arrivals=sample_stored_rows(inputs.arrivals, 0.01, seed=2016))).fact
 
 
 # --- raw arrival records --------------------------------------------------------------------------

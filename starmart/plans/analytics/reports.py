@@ -327,13 +327,6 @@ def frequent_flights(fact: DataFrame, threshold: float = 0.001) -> DataFrame:
             .where(F.col("share_estimate") >= threshold))
 
 
-def sample_by_month(fact: DataFrame, fraction: float = 0.01, seed: int = 2016) -> DataFrame:
-    """Each fact row kept independently with probability ``fraction`` (so each arrival month is
-    represented in proportion). The seed fixes the draw per input split, so a rerun over the same
-    stored input gives the same sample."""
-    return fact.sample(withReplacement=False, fraction=fraction, seed=seed)
-
-
 def arrivals_by_visapost(fact: DataFrame) -> DataFrame:
     """Arrivals per issuing office (NULL its own group) and visa group, with the ports they used."""
     return fact.groupBy("visapost", "code_visa").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import schemas
 from starmart.plans.climate.series import typed_readings
 from starmart.sources.delimited import read_delimited
-from starmart.sources.tables import read_declared
+from starmart.sources.tables import read_every_file_declared
 from starmart.sources.text import read_text_lines
 
 
@@ -23,9 +23,9 @@ def _stage(df: DataFrame, staged_path: str) -> DataFrame:
 def ingest_arrivals(spark: SparkSession, path: str, staged_path: str) -> DataFrame:
     """Arrival records read with their declared 28-column schema and staged unchanged.
 
-    Input whose columns or types differ from the declared schema fails the job.
+    A file whose columns or types differ from the declared schema fails the job.
     """
-    return _stage(read_declared(spark, path, schemas.ARRIVALS_DDL), staged_path)
+    return _stage(read_every_file_declared(spark, path, schemas.ARRIVALS_DDL), staged_path)
 
 
 def ingest_demographics(spark: SparkSession, path: str, staged_path: str) -> DataFrame:

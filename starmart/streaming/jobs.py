@@ -6,12 +6,12 @@ progress in a checkpoint folder, and writes to a sink whose commits are tied to
 * the fact append uses Spark's file sink, whose commit log makes each micro-batch land exactly once;
 * running counts and latest versions are merged into keyed tables whose merge keeps the greater
   version, so replaying a micro-batch after a restart changes nothing;
-* deduplication keeps every record seen so far in the state store (no watermark: a repeat is
-  dropped however late it comes), so the state grows with the distinct records. Set
+* deduplication keeps a 32-byte digest of every record seen so far in the state store (no watermark:
+  a repeat is dropped however late it comes), so the state grows with the distinct records. Set
   ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider for large streams.
 
-The jobs run with the ``availableNow`` trigger: they process every file present, in bounded
-micro-batches, then stop. Run again later to pick up new files; a job stopped at any moment resumes
+The jobs run with the ``availableNow`` trigger: they process every file present, in micro-batches
+bounded by bytes (so many small files share one), then stop. Run again later to pick up new files; a job stopped at any moment resumes
 from its checkpoint without losing or repeating records.
 """
 
@@ -34,10 +34,16 @@ def exact_file_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_arrival_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Arrival records from Parquet files under ``source`` (a folder or glob) as a stream."""
+BATCH_BYTES = 4 << 30
+
+
+def read_arrival_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Arrival records from Parquet files under ``source`` (a folder or glob) as a stream.
+
+    A micro-batch takes files up to about ``batch_bytes``, at least one.
+    """
     return (spark.readStream.schema(schemas.schema_of(schemas.ARRIVALS_DDL))
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(source))
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -46,11 +52,24 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _merge_into(table: KeyedTable):
+    """A ``foreachBatch`` function that merges each micro-batch, computed once, into ``table``."""
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        batch.persist()
+        try:
+            table.merge(batch)
+        finally:
+            batch.unpersist()
+
+    return merge
+
+
 def stream_arrivals_to_fact(spark: SparkSession, source: str, codebook: CodeBook, fact_path: str,
-                            checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                            checkpoint: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Clean arriving records (rules of the batch fact) and append them to the day-partitioned
     fact at ``fact_path``; return the stored fact read back."""
-    fact = clean_fact(read_arrival_stream(spark, source, files_per_batch), codebook)
+    fact = clean_fact(read_arrival_stream(spark, source, batch_bytes), codebook)
+    fact = fact.hint("rebalance", *schemas.FACT_PARTITION_COLUMNS)  # few files for each day
     query = (fact.writeStream.format("parquet").outputMode("append")
              .partitionBy(*schemas.FACT_PARTITION_COLUMNS)
              .option("checkpointLocation", checkpoint)
@@ -61,22 +80,19 @@ def stream_arrivals_to_fact(spark: SparkSession, source: str, codebook: CodeBook
 
 
 def stream_port_day_counts(spark: SparkSession, source: str, codebook: CodeBook, table_path: str,
-                           checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                           checkpoint: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Running arrival counts per port and arrival day over cleaned records, late ones included.
 
     The aggregate runs in update mode without a watermark (no record is too late); each micro-batch
     merges the changed counts into a keyed table, keeping the larger count per key, which is the
     newer one because counts only grow.
     """
-    fact = clean_fact(read_arrival_stream(spark, source, files_per_batch), codebook)
+    fact = clean_fact(read_arrival_stream(spark, source, batch_bytes), codebook)
     counts = (fact.where(F.col("arrival_date").isNotNull())
               .groupBy("code_port", "arrival_date").agg(F.count(F.lit(1)).alias("arrivals")))
     table = KeyedTable(spark, table_path, ["code_port", "arrival_date"], [F.col("arrivals")])
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(batch)
-
-    query = (counts.writeStream.outputMode("update").foreachBatch(merge)
+    query = (counts.writeStream.outputMode("update").foreachBatch(_merge_into(table))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _finish(query)
     result = table.read()
@@ -86,20 +102,17 @@ def stream_port_day_counts(spark: SparkSession, source: str, codebook: CodeBook,
 
 
 def stream_upsert_latest_records(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                                 files_per_batch: int = 1) -> DataFrame:
+                                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep the latest version of each record id in a keyed table as amendments arrive.
 
     The version rule is that of the batch merge (later file date, then later departure), so an older
     version arriving after a newer one changes nothing and the final table does not depend on the
     arrival order.
     """
-    stream = read_arrival_stream(spark, source, files_per_batch)
+    stream = read_arrival_stream(spark, source, batch_bytes)
     table = KeyedTable(spark, table_path, "cicid", amendment_order())
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(batch)
-
-    query = (stream.writeStream.outputMode("append").foreachBatch(merge)
+    query = (stream.writeStream.outputMode("append").foreachBatch(_merge_into(table))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _finish(query)
     result = table.read()
@@ -109,19 +122,19 @@ def stream_upsert_latest_records(spark: SparkSession, source: str, table_path: s
 
 
 def stream_dedupe_records(spark: SparkSession, source: str, sink_path: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Pass each distinct record once, dropping later exact repeats however late they come.
 
-    Doubles are compared by value: the dedupe key maps -0.0 to 0.0, so a record is not passed twice
-    for a sign bit. The first copy seen is the one written.
+    The state keeps a digest of each record, taken over all its columns. Doubles are compared by value:
+    the digest takes -0.0 for 0.0, so a record is not passed twice for a sign bit. The first copy seen is
+    the one written.
     """
-    stream = read_arrival_stream(spark, source, files_per_batch)
-    names = stream.columns
-    doubles = [f.name for f in stream.schema.fields if f.dataType.simpleString() == "double"]
-    keyed = stream.select("*", *[F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(f"_k_{c}")
-                                 for c in doubles])
-    key_cols = [f"_k_{c}" if c in doubles else c for c in names]
-    deduped = keyed.dropDuplicates(key_cols).select(*names)
+    stream = read_arrival_stream(spark, source, batch_bytes)
+    values = [F.when(F.col(f.name) == 0, F.lit(0.0)).otherwise(F.col(f.name)).alias(f.name)
+              if f.dataType.simpleString() == "double" else F.col(f.name) for f in stream.schema.fields]
+    record = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+    deduped = (stream.withColumn("_digest", F.unhex(F.sha2(record, 256))).dropDuplicates(["_digest"])
+               .drop("_digest"))
     query = (deduped.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(sink_path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -103,6 +104,16 @@ def test_streaming_dedupe_and_counts_match_batch(spark, scratch, tables_dir):
     assert compare(again, batch.toPandas()) == []
 
 
+def test_many_small_files_share_batches(spark, scratch, tables_dir):
+    arrivals = read_input(spark, tables_dir, "arrivals").limit(400).cache()
+    arrivals.repartition(50).write.parquet(f"{scratch}/src")
+    size = sum(f.stat().st_size for f in Path(f"{scratch}/src").glob("*.parquet"))
+    got = stream_dedupe_records(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt", batch_bytes=size // 3)
+    assert compare(got, arrivals.distinct().toPandas()) == []
+    batches = list(Path(f"{scratch}/ckpt/commits").glob("[0-9]*"))
+    assert 3 <= len(batches) <= 5
+
+
 def test_small_merge_rewrites_only_its_bucket(spark, scratch):
     df = versions(spark)
     table = KeyedTable(spark, f"{scratch}/keyed", "cicid", amendment_order(), buckets=8)
@@ -138,8 +149,6 @@ def test_streaming_fact_ingest_resumes_without_loss_or_repeats(spark, scratch, t
 
 
 def test_a_keyed_table_keeps_its_buckets_and_few_old_folders(spark, scratch):
-    from pathlib import Path
-
     table = KeyedTable(spark, f"{scratch}/kept", "k", [F.col("v")], buckets=2)
     for version in range(4):
         table.merge(spark.range(50).selectExpr("id as k", f"{version} as v"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from starmart.operators.sampling import sample_stored_rows
 from starmart.plans.analytics import reports as R
 from starmart.plans.models import learn as M
 from starmart.plans.warehouse.model import Warehouse
@@ -53,12 +55,22 @@ def test_frequent_flights_are_exact(spark, tables_dir):
 
 
 def test_sample_is_proportional_and_repeatable(spark, tables_dir):
-    f = fact(spark, tables_dir)
-    a = R.sample_by_month(f, fraction=0.2, seed=5)
-    b = R.sample_by_month(f, fraction=0.2, seed=5)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    sizes = {(r[0], r[1]): r[2] for r in f.groupBy("arrival_year", "arrival_month").count().collect()}
-    got = {(r[0], r[1]): r[2] for r in a.groupBy("arrival_year", "arrival_month").count().collect()}
+    inputs = read_inputs(spark, tables_dir)
+
+    def sample(seed):
+        records = sample_stored_rows(inputs.arrivals, 0.2, seed)
+        return Warehouse(replace(inputs, arrivals=records)).fact
+
+    a = sorted(map(str, sample(5).collect()))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert inputs.arrivals.rdd.getNumPartitions() > 1
+        assert sorted(map(str, sample(5).collect())) == a != sorted(map(str, sample(6).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    sizes = {(r[0], r[1]): r[2] for r in fact(spark, tables_dir).groupBy("arrival_year", "arrival_month").count().collect()}
+    got = {(r[0], r[1]): r[2] for r in sample(5).groupBy("arrival_year", "arrival_month").count().collect()}
     for k, n in sizes.items():
         assert abs(got.get(k, 0) - 0.2 * n) <= 3 * math.sqrt(0.16 * n) + 1
 

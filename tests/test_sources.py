@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.sources import ingest as I
@@ -11,6 +13,20 @@ from starmart.sources.tables import SchemaMismatch, read_declared, read_input
 from tests.support import compare
 
 
+def test_one_odd_file_among_many_fails(spark, tables_dir, scratch):
+    arrivals = read_input(spark, tables_dir, "arrivals")
+    for k in range(6):
+        arrivals.limit(5).coalesce(1).write.mode("append").parquet(f"{scratch}/good")
+    staged = I.ingest_arrivals(spark, f"{scratch}/good", f"{scratch}/staged")
+    assert staged.count() == 30 and staged.dtypes == arrivals.dtypes
+    odd = {"lacks": arrivals.drop("occup"), "type": arrivals.withColumn("i94bir", F.col("i94bir").cast("int")), "more": arrivals.withColumn("x", F.lit(1))}
+    for name, rows in odd.items():
+        arrivals.limit(5).write.parquet(f"{scratch}/{name}")
+        rows.limit(5).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        with pytest.raises((SchemaMismatch, PySparkException), match="occup|differ"):
+            I.ingest_arrivals(spark, f"{scratch}/{name}", f"{scratch}/staged-{name}")
+
+
 def test_declared_schema_mismatch_fails(spark, scratch):
     spark.createDataFrame([(1, "x")], "cicid int, i94port string").write.parquet(f"{scratch}/bad")
     with pytest.raises(SchemaMismatch):
