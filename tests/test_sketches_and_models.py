@@ -13,6 +13,7 @@ from starmart.plans.analytics import reports as R
 from starmart.plans.models import learn as M
 from starmart.plans.warehouse.model import Warehouse
 from starmart.sources.tables import read_inputs
+from tests.test_warehouse import arrival, frame
 
 
 def fact(spark, tables_dir):
@@ -136,3 +137,29 @@ def test_departure_model_is_no_worse_than_the_base_rate_on_held_out_records(spar
         return float(-(held["label"] * np.log(p) + (1 - held["label"]) * np.log(1 - p)).mean())
 
     assert log_loss(held["p"].to_numpy()) <= log_loss(np.full(len(held), base)) + 0.02
+
+
+def test_visa_classifier_finds_a_planted_signal(spark):
+    # Made-up arrivals: one airline carries students, who stay long; one in ten of them is listed as something else.
+    rows = spark.range(4000).selectExpr(
+        "id cicid", "id % 8 = 0 student", "date'2016-03-01' arrival_date", "int(20 + id % 50) age", "'F' gender",
+        "int(id % 30) code_country_origin", "concat('P', id % 40) code_port")
+    f = rows.selectExpr("*", "if(student and cicid % 10 > 0, 3, 2) code_visa", "if(student, 'ST', 'OT') airline",
+                        "date_add(arrival_date, int(if(student, 150, 9) + cicid % 7)) departure_date")
+    got = M.classify_visa_group(f).toPandas()
+    majority = (got["code_visa"] == 2).mean()
+    assert majority < 0.92 and got["correct"].mean() > majority + 0.07
+    assert M.classify_visa_group(f.where("code_visa = 2")).where("not correct").count() == 0
+    assert M.classify_visa_group(f.limit(0)).count() == 0
+
+
+def test_departure_model_finds_a_planted_signal(spark):
+    # Made-up records, all first filed without a departure; most of those by sea get one later, few of the others.
+    first = [arrival(cicid=float(i), i94mode=float(1 + i % 2), dtadfile="20160401") for i in range(1500)]
+    later = [arrival(cicid=float(i), i94mode=float(1 + i % 2), dtadfile="20160420", depdate=20570.0)
+             for i in range(1500) if i % 10 < (9 if i % 2 else 1)]
+    records = frame(spark, first + later)
+    scored = M.predict_departure_recorded(records).toPandas().set_index("cicid")["score"]
+    assert len(scored) == len(first) - len(later)
+    by_sea = scored[scored.index % 2 == 1]
+    assert by_sea.min() > 0.6 > 0.4 > scored.drop(by_sea.index).max()
