@@ -14,13 +14,14 @@ import base64
 import gc
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MOST_CHUNKS = 500_000  # distinct stretches of text remembered at a time
 MOST_PIECES = 300_000
 QUERY_PIECES = 50_000
-LONGEST = 1_000  # bytes; the query takes a round per merge, so longer pieces go to the tiktoken library
+LONGEST = 1_000  # bytes, below the 1,024 places of a piece; the query takes a round per merge, so longer pieces go to the tiktoken library
 
 _PIECES = regex.compile(PATTERN)
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -49,29 +50,29 @@ from (select token, bytes, unnest(range(1, length(bytes))) as cut from ranks) w
 join ranks l on l.bytes = left(w.bytes, cut) join ranks r on r.bytes = substr(w.bytes, cut + 1)
 """
 
+#: A token's ``place`` is its piece and position in one number, so one column sorts all tokens; a pair's
+#: ``turn`` is the merged token and its position, so the smallest is the leftmost pair of the lowest rank.
 ENCODE = """
-with recursive state(step, piece, pos, token) as (
-  select 0, piece, pos, token from bytes_of_pieces
+with recursive state(done, place, token) as (
+  select false, (piece << 10 | pos)::integer, token from bytes_of_pieces
   union all
   (with pairs as materialized (
-     select s.*, m.token as merged, m.token::bigint << 32 | s.pos as place
-     from (select *, lead(token) over next as next_token, lead(pos) over next as next_pos
-           from state window next as (partition by piece order by pos)) s
-     left join merges m on m.a = s.token and m.b = s.next_token),
-   best as (
-     select piece, min(place) as place, arg_min(next_pos, place) as absorbed
-     from pairs where place is not null group by piece)
-   select step + 1, p.piece, pos, case when p.place = b.place then merged else token end
-   from pairs p join best b on p.piece = b.piece where pos <> absorbed)
+     select s.place, s.token, s.next_place, m.token as merged, (m.token << 10 | (s.place & 1023))::integer as turn
+     from (select place, token, lead(token) over next as next_token, lead(place) over next as next_place
+           from state where not done window next as (order by place)) s
+     left join merges m on m.a = s.token and m.b = s.next_token and s.place >> 10 = s.next_place >> 10),
+   best as (select place >> 10 as piece, min(turn) as turn, arg_min(next_place, turn) as absorbed from pairs group by 1)
+   select b.turn is null, p.place, case when p.turn = b.turn then merged else token end
+   from pairs p join best b on p.place >> 10 = b.piece where b.turn is null or p.place <> b.absorbed)
 )
-select s.piece, list(token order by pos) as ids
-from state s join (select piece, max(step) as step from state group by piece) l on l.piece = s.piece and l.step = s.step
-group by s.piece order by s.piece
+select place >> 10 as piece, list(token) as ids from (select place, token from state where done order by place) group by 1 order by 1
 """
 
+#: One sort of all tokens costs far less than one per text. The aggregate takes rows in that order, as the
+#: database of a task has a single thread.
 DECODE = """
-select text, string_agg(bytes, '' order by pos) as bytes
-from tokens join vocabulary using (token) group by text order by text
+select text, string_agg(bytes, '') as bytes
+from (select text, bytes from tokens join vocabulary using (token) order by pos) group by text order by text
 """
 
 
@@ -81,6 +82,41 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places ``start``, ``start + 1``... of each run, on end."""
+    at = np.repeat(start - np.cumsum(size) + size, size)
+    return at + np.arange(len(at))
+
+
+class Learnt:
+    """Strings numbered as they appear, with the ids of each; all ids lie in one array."""
+
+    def __init__(self) -> None:
+        self._numbers: defaultdict[str, int] = defaultdict()
+        self._numbers.default_factory = self._numbers.__len__
+        self._ids, self._ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._numbers)
+
+    def number(self, strings: Iterable[str], learn: Callable[[list[str]], None]) -> np.ndarray:
+        """The number of each string; ``learn`` must :meth:`add` the ids of new ones."""
+        known = len(self)
+        found = np.fromiter(map(self._numbers.__getitem__, strings), np.int64)
+        if known < len(self):
+            learn(list(islice(self._numbers, known, None)))
+        return found
+
+    def add(self, ids: np.ndarray, size: np.ndarray) -> None:
+        self._ids = np.concatenate([self._ids, ids])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(size)])
+
+    def take(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the numbered strings on end, and the number of ids of each."""
+        size = np.diff(self._ends)[number]
+        return self._ids[spread(self._ends[number], size)], size
+
+
 class BytePairs:
     """Encodes and decodes with the rank file at ``path``."""
 
@@ -93,17 +129,10 @@ class BytePairs:
         self._db.register("ranks", pa.table({"token": pa.array(self._ranks.values(), pa.int32()),
                                              "bytes": [b.decode("latin-1") for b in self._ranks]}))
         self._db.execute(_TABLES)
-        self._known: dict[bytes, list[int]] = {}
-        self._forget()
+        self._chunks, self._pieces = Learnt(), Learnt()
 
-    def _forget(self) -> None:
-        self._number: defaultdict[str, int] = defaultdict()
-        self._number.default_factory = self._number.__len__
-        self._ids, self._first = np.empty(0, np.int32), np.zeros(1, np.int64)
-
-    def _merge(self, pieces: list[bytes]) -> list[list[int]]:
-        """Ids of pieces that are not themselves tokens."""
-        out = []
+    def _merge(self, pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids on end and their number for pieces that are not themselves tokens, some thousands at a time."""
         for at in range(0, len(pieces), QUERY_PIECES):
             part = pieces[at:at + QUERY_PIECES]
             size = np.fromiter(map(len, part), np.int64, len(part))
@@ -111,44 +140,49 @@ class BytePairs:
             self._db.register("bytes_of_pieces", pa.table({
                 "piece": np.repeat(np.arange(len(part), dtype=np.int32), size), "pos": pos.astype(np.int32),
                 "token": self._byte[np.frombuffer(b"".join(part), np.uint8)]}))
-            out += self._db.sql(ENCODE).to_arrow_table()["ids"].to_pylist()
-        return out
-
-    def _learn(self, chunks: list[str]) -> None:
-        split = [[p.encode() for p in _PIECES.findall(c)] for c in chunks]
-        if len(self._known) > MOST_PIECES:
-            self._known.clear()
-        known = self._known
-        fresh = {p for p in chain.from_iterable(split) if p not in known}
-        known.update((p, [self._ranks[p]]) for p in fresh if p in self._ranks)
-        short = [p for p in fresh if p not in known and len(p) <= LONGEST]
-        known.update(zip(short, self._merge(short)))
-        known.update((p, self._library.encode_ordinary(p.decode())) for p in fresh if p not in known)
-        found = [list(chain.from_iterable(known[p] for p in pieces)) for pieces in split]
-        ends = self._first[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self._first = np.concatenate([self._first, ends])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.int32)])
+            ids = self._db.sql(ENCODE).to_arrow_table()["ids"].combine_chunks()
+            yield np.asarray(ids.flatten()), np.asarray(pc.list_value_length(ids))
+
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        raw = [p.encode() for p in pieces]
+        token = [self._ranks.get(p, -1) for p in raw]
+        merged = [k for k, t in enumerate(token) if t < 0 and len(raw[k]) <= LONGEST]
+        ids, size = np.array(token, np.int32), np.ones(len(raw), np.int64)
+        found = list(self._merge([raw[k] for k in merged]))
+        for k, t in enumerate(token):
+            if t < 0 and len(raw[k]) > LONGEST:
+                merged.append(k)
+                found.append((np.array(self._library.encode_ordinary(pieces[k]), np.int32), None))
+        if merged:
+            size[merged] = np.concatenate([[len(i)] if n is None else n for i, n in found])
+            place = np.cumsum(size) - size
+            out = np.repeat(ids, size)
+            out[spread(place[merged], size[merged])] = np.concatenate([i for i, _ in found])
+            ids = out
+        self._pieces.add(ids, size)
+
+    def _learn_chunks(self, chunks: list[str]) -> None:
+        split = list(map(_PIECES.findall, chunks))
+        if len(self._pieces) > MOST_PIECES:
+            self._pieces = Learnt()
+        number = self._pieces.number(chain.from_iterable(split), self._learn_pieces)
+        ids, size = self._pieces.take(number)
+        ends = np.append(0, np.cumsum(size))[np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))]
+        self._chunks.add(ids, np.diff(ends, prepend=0))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and the number of ids of each; a null text has none."""
-        if len(self._number) > MOST_CHUNKS:
-            self._forget()
+        if len(self._chunks) > MOST_CHUNKS:
+            self._chunks = Learnt()
         chunks = [_CHUNKS.findall(t or "") for t in texts]
-        count = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        known = len(self._number)
-        number = np.fromiter(map(self._number.__getitem__, chain.from_iterable(chunks)), np.int64, int(count.sum()))
-        if known < len(self._number):
-            self._learn(list(islice(self._number, known, None)))
-        each = np.diff(self._first)[number]
-        done = np.concatenate([[0], np.cumsum(each)])
-        at = np.repeat(self._first[number] - done[:-1], each)
-        at += np.arange(len(at))
-        return self._ids[at], np.diff(done[np.concatenate([[0], np.cumsum(count)])])
+        ids, size = self._chunks.take(self._chunks.number(chain.from_iterable(chunks), self._learn_chunks))
+        ends = np.append(0, np.cumsum(size))[np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks)))]
+        return ids, np.diff(ends, prepend=0)
 
     def decode(self, ids: np.ndarray, size: np.ndarray) -> list[bytes]:
         """The bytes of each text, from the ids of all texts on end and the number of ids of each."""
-        self._db.register("tokens", pa.table({"text": np.repeat(np.arange(len(size)), size), "pos": np.arange(len(ids)),
-                                              "token": ids.astype(np.int32)}))
+        self._db.register("tokens", pa.table({"text": np.repeat(np.arange(len(size), dtype=np.int32), size),
+                                              "pos": np.arange(len(ids), dtype=np.int32), "token": ids.astype(np.int32)}))
         found = self._db.sql(DECODE).to_arrow_table()
         out = [b""] * len(size)
         for text, raw in zip(found["text"].to_pylist(), found["bytes"].to_pylist()):
