@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.bytepairs import PATTERN, read_ranks
+from starmart.llm.storage import settled
 
 BAND = 1024
 
@@ -42,7 +43,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     count the documents of at least that length and their tokens; ``truncated_total`` is what remains of
     all tokens when longer documents are cut there; ``quantile`` is the share of documents that fit.
     """
-    rows = histogram.select("n_tokens", "documents", F.floor(F.col("n_tokens") / BAND).alias("band"),
+    # Stored, as it is read twice and takes an encoded corpus to compute.
+    rows = settled(histogram).select("n_tokens", "documents", F.floor(F.col("n_tokens") / BAND).alias("band"),
                             (F.col("n_tokens") * F.col("documents")).alias("tokens"))
     later = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     bands = rows.groupBy("band").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))

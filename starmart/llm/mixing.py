@@ -19,6 +19,7 @@ from starmart.llm.storage import settled
 
 KEY_BITS = 50
 RANGE_BITS = 10
+FEW_SOURCES = 100_000  # rows of a few numbers each, so a broadcast stays within some MB
 LEVELS = 3  # a thousand million ranges: the last holds a handful of documents of any source
 
 
@@ -99,7 +100,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total: fl
     until = Window.partitionBy("source").orderBy("key")
     left = left.withColumn("fits", F.sum("size").over(until) - F.col("size") / 2 <= F.col("budget"))
     cut = left.groupBy("source").agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("key"))), F.shiftleft(F.max("range"), bits) - 1).alias("cut"))
-    sources = sources.join(cut.withColumnRenamed("source", "of"), F.expr("source <=> of"), "left").drop("of")
+    sources = settled(sources.join(cut.withColumnRenamed("source", "of"), F.expr("source <=> of"), "left").drop("of"))
+    if sources.count() <= FEW_SOURCES:  # a large source is then not gathered in one task
+        sources = F.broadcast(sources)
     sampled = F.coalesce(F.col("key") <= F.col("cut"), F.lit(False)).cast("int")
     return (rows.join(sources.withColumnRenamed("source", "of"), F.expr("source <=> of"))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("epochs") + sampled)).cast("long").alias("taken"), "row_hash"))

@@ -70,7 +70,10 @@ class Words:
             jump = np.zeros(len(data), np.int64)
             jump[first[1:]] = np.diff(first)
             place = np.arange(len(data)) - np.cumsum(jump)
-            value = _BYTE_CODES[data] * _powers(int(place.max()) + 1)[place]
+            # Each byte is scrambled together with its place, so that no pattern of bytes cancels out in the sum.
+            value = _BYTE_CODES[data] + place.astype(np.uint64) * _BASE
+            value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            value ^= value >> np.uint64(32)
             value[SEPARATOR[data]] = 0
             out[a:b] = mix(np.add.reduceat(value, first) + size.astype(np.uint64))
         return out

@@ -66,3 +66,9 @@ def test_empty_table(spark, path):
     assert bytepairs.encode_and_decode(none, path).count() == 0
     limits = context_limits(length_histogram(none, path))
     assert limits.count() == 0 and total_within(limits, 5) == 0 and quantile(limits, 0.5) is None
+
+
+def test_texts_are_encoded_once(spark, path):
+    docs = spark.createDataFrame([("some words",), ("more words here",)], "text string")
+    plan = context_limits(length_histogram(docs, path))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan  # the histogram was stored

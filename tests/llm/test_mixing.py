@@ -84,3 +84,9 @@ def test_odd_rows(spark):
     assert mix_sources(docs).count() == 4
     assert mix_sources(docs.limit(0)).count() == 0
     assert repeat_by_mix(docs.limit(0), mix_sources(docs.limit(0))).count() == 0
+
+
+def test_no_source_is_gathered(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "'one two three' text", "if(id % 3 = 0, 'a', string(id % 7)) source")
+    plan = mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

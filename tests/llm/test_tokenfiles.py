@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import tokenfiles
+from starmart.llm.words import Words
 from starmart.llm.wordtokens import WordTokens
 
 TEXTS = ["Hello, World. hello,world it's 'tis 12345 don't!", "É́ ñandú ΑΣ ΑΣ. 日本語 text\x1cmore\x85x y", "a" * 3000,
@@ -36,6 +37,16 @@ def test_words_give_the_ids_of_whole_texts(path, library, monkeypatch):
         assert [x.tolist() for x in np.split(ids, np.cumsum(size)[:-1])] == [library(t) for t in batch]
 
 
+def test_words_of_opposite_letters_differ(path, library):
+    # A sequence of two letters and its inverse, whose differences cancel out in every sum of powers.
+    word = "".join("ab"[bin(k).count("1") % 2] for k in range(1024))
+    inverse = word.translate(str.maketrans("ab", "ba"))
+    first, second = Words([word.encode(), inverse.encode()]).hashes().tolist()
+    assert first != second
+    ids, size = WordTokens(path).encode([word.encode(), inverse.encode()])
+    assert [x.tolist() for x in np.split(ids, np.cumsum(size)[:-1])] == [library(word), library(inverse)]
+
+
 @pytest.mark.parametrize("count", [0, 1, 3, 4, 1001])
 def test_rank_coding_round_trip(count):
     r = np.random.default_rng(count)
