@@ -23,7 +23,7 @@ from starmart.plans.codebook import CodeBook, block_entries, field_dictionary as
 from starmart.plans.models import learn as M
 from starmart.plans.records import arrivals as A
 from starmart.plans.warehouse import build as B
-from starmart.plans.warehouse.model import Warehouse
+from starmart.plans.warehouse.model import Warehouse, gate_losses_by_key as losses_by_key
 from starmart.plans.warehouse.refresh import RefreshedFact, refresh_in_periods
 from starmart.plans.warehouse.wide import denormalized
 from starmart.schemas import RAW_DDL
@@ -201,6 +201,12 @@ def incremental_monthly_load(spark: SparkSession, root: str) -> DataFrame:
     return B.incremental_load(read_inputs(spark, root), new_run_dir(spark, "incremental"))
 
 
+def gate_losses_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Keys missing from the dimensions, with the arrivals they cost and would win back."""
+    wh = _wh(spark, root)
+    return losses_by_key(wh.fact_clean, wh.gate_keys(), wh.bound)
+
+
 def denormalize_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """The gated fact joined with all eight dimensions, stored as one wide table."""
     wh, out = _wh(spark, root), new_run_dir(spark, "wide_arrivals")
@@ -418,6 +424,16 @@ def arrival_record_history(spark: SparkSession, root: str) -> DataFrame:
     return A.arrival_record_history(read_input(spark, root, "arrivals"))
 
 
+def implied_departures(spark: SparkSession, root: str) -> DataFrame:
+    """Open records whose traveller arrived again later, and so has left."""
+    return A.implied_departures(read_input(spark, root, "arrivals"))
+
+
+def inconsistent_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose fields contradict each other, with the rules they break."""
+    return A.inconsistent_arrivals(read_input(spark, root, "arrivals"))
+
+
 def quarantine_rejected_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Records the cleaning step rejects, with the first failed check, written to quarantine."""
     return A.quarantine_rejected_arrivals(read_input(spark, root, "arrivals"), _codebook(spark, root),

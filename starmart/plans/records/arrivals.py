@@ -103,6 +103,44 @@ def arrival_record_history(arrivals: DataFrame) -> DataFrame:
                            F.lead(F.lit(False), 1, True).over(following).alias("is_current"))
 
 
+def implied_departures(arrivals: DataFrame) -> DataFrame:
+    """Open records (latest versions without a departure) with ``departed_by``, the next day on which the
+    same admission number arrives again: the traveller must have left before.
+
+    Each number's distinct arrival days are put in order, not its records, so a number that many records
+    carry has a window no longer than the calendar.
+    """
+    records = latest_versions(arrivals).withColumn("arrival_date", sas_date("arrdate"))
+    days = records.where("admnum is not null and arrival_date is not null").select("admnum", "arrival_date").distinct()
+    days = days.withColumn("departed_by", F.lead("arrival_date").over(Window.partitionBy("admnum").orderBy("arrival_date")))
+    still_open = records.where(F.col("depdate").isNull() | F.isnan("depdate"))
+    return (still_open.join(days, ["admnum", "arrival_date"], "left")
+            .select(to_int("cicid", "bigint").alias("cicid"), "admnum", "arrival_date", "departed_by"))
+
+
+def inconsistent_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Records whose fields contradict each other: ``cicid``, ``dtadfile`` and ``failed_rules``.
+
+    ``departure``: it lies before the arrival. ``age``: it fits neither birthday in the reporting year.
+    ``match``: a matched departure is flagged but missing. ``filed``, ``admitted``: the date of filing, or the one
+    until which the traveller may stay, lies before the arrival. Missing and unreadable values break no rule
+    but ``match``.
+    """
+    arrived = sas_date("arrdate")
+    until = F.when(F.col("dtaddto").rlike("^[0-9]{8}$"), F.try_to_date("dtaddto", "MMddyyyy"))
+    birthday = F.col("i94yr") - F.col("biryear") - F.col("i94bir")
+    rules = {
+        "departure": (F.col("depdate") < F.col("arrdate")) & ~F.isnan("arrdate"),
+        "age": ~birthday.isin(0.0, 1.0) & ~F.isnan(birthday),
+        "match": (F.col("matflag") == "M") & (F.col("depdate").isNull() | F.isnan("depdate")),
+        "filed": amendment_order()[0] < arrived,
+        "admitted": until < arrived,
+    }
+    failed = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+    return (arrivals.select(to_int("cicid", "bigint").alias("cicid"), "dtadfile", failed.alias("failed_rules"))
+            .where(F.size("failed_rules") > 0))
+
+
 def quarantine_rejected_arrivals(arrivals: DataFrame, codebook: CodeBook,
                                  path: str | None = None) -> DataFrame:
     """Records the cleaning step drops, each with the first failed check as ``reject_reason``.

@@ -296,3 +296,23 @@ def stage_counts(wh: "Warehouse") -> DataFrame:
     gated = clean & F.col("_ok_demo") & F.col("_ok_airport") & F.col("_ok_temp") & F.col("_ok_state")
     return flagged.agg(F.count(F.lit(1)).alias("raw"), F.count_if(clean).alias("clean"),
                        F.count_if(gated).alias("gated"))
+
+
+def gate_losses_by_key(fact: DataFrame, dims: dict[str, DataFrame], bound: int) -> DataFrame:
+    """Keys of clean fact rows that a dimension lacks: ``relation``, ``key_value``, ``arrival_month`` (of
+    temperature keys), ``lost``, the rows with that key, and ``regained``, those that fail no other relation.
+
+    Rows are counted by their combination of keys first; only those counts meet the dimensions.
+    """
+    keys = dict.fromkeys(c for cols, *_ in FOREIGN_KEYS for c in cols)
+    flagged = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    for i, (cols, dim, dim_cols, _) in enumerate(FOREIGN_KEYS):
+        flagged = with_match_flag(flagged, dims[dim], list(cols), list(dim_cols), f"_ok{i}", bound * (12 if dim == "temperature" else 1))
+    failures = sum((~F.col(f"_ok{i}")).cast("int") for i in range(len(FOREIGN_KEYS)))
+    cells = [F.when(~F.col(f"_ok{i}"), F.struct(
+        F.lit(label).alias("relation"), F.col(cols[0]).cast("string").alias("key_value"),
+        (F.col(cols[1]) if len(cols) > 1 else F.lit(None).cast("int")).alias("arrival_month")))
+        for i, (cols, _, _, label) in enumerate(FOREIGN_KEYS)]
+    lost = flagged.select("n", failures.alias("failures"), F.explode(F.array_compact(F.array(*cells))).alias("k"))
+    return lost.groupBy("k.relation", "k.key_value", "k.arrival_month").agg(
+        F.sum("n").alias("lost"), F.sum(F.when(F.col("failures") == 1, F.col("n")).otherwise(0)).alias("regained"))
