@@ -44,6 +44,35 @@ def test_many_blocks_give_the_same(spark, monkeypatch):
     assert nearest.best_matches(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_large_products_are_exact():
+    r = np.random.default_rng(4)
+    x = (2**29 + r.integers(0, 3, size=(60, 5))).astype(float)
+    rows = [(i, (v / 256).tolist()) for i, v in enumerate(x)]
+    (query, vec, score), = nearest.best_in_block(np.arange(60), x, np.arange(0, 60, 5), x[::5], 5)
+    assert [(q, v, s) for q, v, s in zip(query.tolist(), vec.tolist(), score.tolist())] == [(q, v, s) for q, _, v, s in direct(rows, 5)]
+
+
+def test_finer_levels_meet_only_open_candidates(monkeypatch):
+    """Smooth made-up curves of few shapes: the coarse level already rules most of them out."""
+    r = np.random.default_rng(3)
+    shape = np.repeat(r.normal(size=(40, 4)) * 200, 16, axis=1)
+    x = np.floor(shape[np.arange(2000) % 40] + r.normal(size=(2000, 64)))
+    widths, statistics = [], nearest._still_open
+
+    def watched(alive, column):
+        alive, column = statistics(alive, column)
+        widths.append(len(column))
+        return alive, column
+
+    monkeypatch.setattr(nearest, "_still_open", watched)
+    ids = np.arange(2000)
+    (query, vec, score), = nearest.best_in_block(ids, x, ids[:3], x[:3], 5)
+    product = x[:3] @ x.T
+    product[np.arange(3), np.arange(3)] = -np.inf
+    assert sorted(score.tolist()) == sorted(np.sort(product, axis=1)[:, -5:].astype(int).ravel().tolist())
+    assert widths == sorted(widths, reverse=True) and widths[-1] < 400
+
+
 def test_statistics_bound_the_product():
     r = np.random.default_rng(2)
     x, y = r.normal(size=(2, 500, 30))
