@@ -58,3 +58,22 @@ def test_keeps_prose_and_drops_junk(spark):
 
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sample_documents_keep_agreeing_with_their_labels(spark):
+    """Good documents stay although an unreliable rule objects to them, and the verdict is right about labels."""
+    import os
+
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    got = judge_quality(spark.read.parquet(f"{folder}/documents.parquet")).alias("got")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", "quality as good")
+    objected = "n_words < 50"
+    found = got.join(labels, "doc_id").selectExpr(
+        "avg(int(kept = (good = 1))) as agree", f"count_if(kept and {objected}) as outvoted",
+        f"count_if(kept and {objected} and good = 0) as wrongly").first()
+    assert found.agree >= 0.979 and found.outvoted > 50 and found.wrongly == 0
+
+
+def test_further_counts():
+    got = text_counts([b"Go go go now.\nit is 42 42", None, "né né!\n\n \n?".encode()])
+    assert [got[c].tolist() for c in ("n_doubled", "n_ended", "n_digits", "n_lines")] == [[2, 0, 0], [1, 0, 2], [4, 0, 0], [2, 0, 2]]
