@@ -18,7 +18,7 @@ from starmart.operators.joins import anti_join
 from starmart.operators.sampling import sample_stored_rows
 from starmart.operators.checks import check_tables
 from starmart.plans.analytics import reports as R
-from starmart.plans.climate import series as C
+from starmart.plans.climate import nearby, series as C
 from starmart.plans.codebook import CodeBook, block_entries, field_dictionary as parse_fields
 from starmart.plans.models import learn as M
 from starmart.plans.records import arrivals as A
@@ -478,6 +478,11 @@ def impute_missing_temperatures(spark: SparkSession, root: str) -> DataFrame:
     return C.impute_missing_months(read_input(spark, root, "temperature_readings"))
 
 
+def port_temperatures_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean temperatures of each port with a located airfield, from the nearest station."""
+    return nearby.port_temperatures_by_distance(dim_airport(spark, root), read_input(spark, root, "temperature_readings"))
+
+
 # --- streaming ------------------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
