@@ -1,10 +1,13 @@
 """Monthly temperatures of each port from the nearest station that has them.
 
 Comparing every airfield with every station grows with the product of both. Instead, space is cut into
-cubes of many sizes, each twice as wide as the one before. The smallest cube around an airfield that also
-holds a station bounds the distance to the nearest one, so only stations in the next larger cubes around
-the airfield are compared with it. The widest cube holds the whole earth, so every airfield finds one.
-All steps are joins on equal cubes and grouped aggregation.
+cubes of many sizes, each twice as wide as the one before. The two cubes nearest to an airfield along each
+axis, eight in all, hold every station within half a cube's side of it. The smallest such cubes that hold a
+station, around any airfield of a port, bound the distance between the port and its nearest station, so only
+stations in somewhat larger cubes are compared with the port's airfields. As an airfield looks across the
+borders of its own cube, a station close to it is found in small cubes wherever the borders lie. The widest
+cube holds the whole earth, so every airfield finds a station. All steps are joins on equal cubes and grouped
+aggregation.
 """
 
 from __future__ import annotations
@@ -15,8 +18,8 @@ from pyspark.sql import functions as F
 from starmart.plans.climate.series import typed_readings, valid_readings
 
 EARTH_KM = 6371.0
-SMALLEST_KM = 12.5
-LEVELS = 11  # the cubes of the last level are 12,800 km wide, more than the earth
+SMALLEST_KM = 0.78125
+LEVELS = 15  # the cubes of the last level are 12,800 km wide, more than the earth
 CUBE = ["level", "cx", "cy", "cz"]
 
 
@@ -42,13 +45,18 @@ def station_months(readings: DataFrame) -> DataFrame:
             .agg(F.avg("average_temperature").alias("mean")))
 
 
-def in_cubes(places: DataFrame, lat: str, lon: str, levels: Column) -> DataFrame:
-    """Each place once per level, with the cube it lies in."""
+def in_cubes(places: DataFrame, lat: str, lon: str, levels: Column, around: bool = False) -> DataFrame:
+    """Each place once per level with the cube it lies in or, with ``around``, with each of the eight nearest cubes."""
     phi, lam = F.radians(lat), F.radians(lon)
     axes = {"cx": F.cos(phi) * F.cos(lam), "cy": F.cos(phi) * F.sin(lam), "cz": F.sin(phi)}
     side = F.lit(SMALLEST_KM) * F.pow(F.lit(2.0), F.col("level"))
-    return (places.withColumn("level", F.explode(levels))
-            .withColumns({name: F.floor((axis + 1) * EARTH_KM / side) for name, axis in axes.items()}))
+    cubes = places.withColumn("level", F.explode(levels))
+    if not around:
+        return cubes.withColumns({name: F.floor((axis + 1) * EARTH_KM / side) for name, axis in axes.items()})
+    lower = cubes.withColumns({name: F.floor((axis + 1) * EARTH_KM / side - 0.5) for name, axis in axes.items()})
+    for name in axes:
+        lower = lower.withColumn(name, F.explode(F.array(F.col(name), F.col(name) + 1)))
+    return lower
 
 
 def port_temperatures_by_distance(airfields: DataFrame, readings: DataFrame) -> DataFrame:
@@ -57,18 +65,25 @@ def port_temperatures_by_distance(airfields: DataFrame, readings: DataFrame) ->
     A port lies where its airfields lie. Months in which no station has readings have no row. Of equally near
     stations (to the millimetre) the most northerly counts, then the most easterly.
     """
-    every_level = F.sequence(F.lit(0), F.lit(LEVELS - 1))
-    places, stations = airfield_places(airfields), in_cubes(station_months(readings), "station_lat", "station_lon", every_level)
-    # The smallest cube that an airfield shares with a station, per month.
-    shared = (in_cubes(places, "lat", "lon", every_level).join(stations.select(*CUBE, "month").distinct(), CUBE)
-              .groupBy("port_code", "lat", "lon", "month").agg(F.min("level").alias("found")))
-    # The nearest station is at most a cube's diagonal away, which is less than twice its side.
-    wider = F.array(F.least(F.col("found") + 1, F.lit(LEVELS - 1)))
-    around = in_cubes(shared, "lat", "lon", wider)
-    for axis in CUBE[1:]:
-        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
-    near = around.join(stations, [*CUBE, "month"]).withColumn(
-        "km", distance_km(F.col("lat"), F.col("lon"), F.col("station_lat"), F.col("station_lon")))
-    best = F.min(F.struct(F.round("km", 6), -F.col("station_lat"), -F.col("station_lon"), "km", "mean"))
-    return (near.groupBy("port_code", "month").agg(best.alias("best"))
-            .select("port_code", "month", F.col("best.km").alias("distance_km"), F.col("best.mean").alias("avg_temperature")))
+    places, means = airfield_places(airfields), station_months(readings)
+    every_level, last = F.sequence(F.lit(0), F.lit(LEVELS - 1)), LEVELS - 1
+    # The months of a station, or of all stations in a cube, are bits of one number.
+    stations = in_cubes(means.groupBy("station_lat", "station_lon").agg(F.expr("sum(shiftleft(1, month))").alias("months")),
+                        "station_lat", "station_lon", every_level)
+    has_month = lambda month: F.col("months").bitwiseAND(1 << month) != 0
+    found = (in_cubes(places, "lat", "lon", every_level, around=True)
+             .join(stations.groupBy(*CUBE).agg(F.bit_or("months").alias("months")), CUBE).groupBy("port_code")
+             .agg(*[F.min(F.when(has_month(month), F.col("level"))).alias(f"m{month}") for month in range(1, 13)]))
+    # A station found is at most 2.6 sides away: one and a half along each axis. Cubes eight times as wide reach four.
+    wider = F.array(*[F.struct(F.least(F.col(f"m{month}") + 3, F.lit(last)).alias("level"), F.lit(1 << month).alias("bit"))
+                      for month in range(1, 13)])
+    search = (found.select("port_code", F.explode(wider).alias("s")).where("s.level is not null")
+              .groupBy("port_code", "s.level").agg(F.sum("s.bit").alias("wanted")))
+    near = (in_cubes(places.join(search.withColumnRenamed("level", "at"), "port_code"), "lat", "lon", F.array("at"), around=True)
+            .join(stations, CUBE).withColumn("months", F.col("months").bitwiseAND(F.col("wanted"))).where("months <> 0")
+            .withColumn("km", distance_km(F.col("lat"), F.col("lon"), F.col("station_lat"), F.col("station_lon"))))
+    months = F.explode(F.filter(F.sequence(F.lit(1), F.lit(12)), lambda month: F.getbit("months", month) == 1))
+    best = F.min(F.struct(F.round("km", 6), -F.col("station_lat"), -F.col("station_lon"), "km", "station_lat", "station_lon"))
+    nearest = near.withColumn("month", months).groupBy("port_code", "month").agg(best.alias("best")).select("port_code", "month", "best.*")
+    return (nearest.join(means, ["station_lat", "station_lon", "month"])
+            .select("port_code", "month", F.col("km").alias("distance_km"), F.col("mean").alias("avg_temperature")))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.plans.climate.nearby import port_temperatures_by_distance
+from starmart.plans.climate.nearby import CUBE, LEVELS, in_cubes, port_temperatures_by_distance
 
 AIRFIELD = "iata_code string, coordinates string"
 READING = ("dt string, average_temperature double, average_temperature_uncertainty double, city string, country string, "
@@ -64,3 +65,13 @@ def test_each_port_gets_its_least_distance(spark):
 def test_no_rows(spark):
     assert found(spark, [("PAC", "179.0, 0.0")], readings(spark).limit(0)) == {}
     assert port_temperatures_by_distance(spark.createDataFrame([], AIRFIELD), readings(spark, ("2000-01-01", 1.0, "1.00S", "0.00E"))).count() == 0
+
+
+def test_a_station_across_a_border_is_found_among_few(spark):
+    """Made-up airfields on both sides of a border between the widest cubes find their neighbours in small ones."""
+    places = spark.createDataFrame([(0.0, 90.0 + side / 100) for side in (-30, -1, 1, 30)], "lat double, lon double")
+    stations = spark.createDataFrame([(0.0, 90.0 + side / 100) for side in (-29, 0, 2, 31)], "lat double, lon double")
+    every_level = F.sequence(F.lit(0), F.lit(LEVELS - 1))
+    met = (in_cubes(places, "lat", "lon", every_level, around=True)
+           .join(in_cubes(stations, "lat", "lon", every_level).select(*CUBE), CUBE).groupBy("lon").agg(F.min("level").alias("level")).collect())
+    assert len(met) == 4 and max(r.level for r in met) <= 2  # cubes about 3 km wide
