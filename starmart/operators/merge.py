@@ -1,9 +1,10 @@
 """Keep-the-latest merges keyed by a record id.
 
-``latest_per_key`` picks, per key, the row that is greatest by an ordering: it aggregates
-``max(struct(order..., row...))``, which Spark computes with a partial (map-side) aggregate, so a key
-with very many versions is reduced inside each task before the shuffle instead of being sorted in
-one window partition. Remaining ties are broken by the row's own values, so the result does not
+``latest_per_key`` picks, per key, the row that is greatest by an ordering. Rows that are the only one
+with their key are taken as they are, without a shuffle (see :mod:`starmart.operators.shared`). For
+the others it aggregates ``max(struct(order..., row...))``, which Spark computes with a partial
+(map-side) aggregate, so a key with very many versions is reduced inside each task before the shuffle
+instead of being sorted in one window partition. Remaining ties are broken by the row's own values, so the result does not
 depend on input order, and merging the same rows again changes nothing.
 
 ``KeyedTable`` is a stored table with one row per key, updated by such merges. Rows live in buckets
@@ -24,10 +25,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.shared import split_by_repeats
 
-def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``key`` (a column or several): the row whose ``order`` values are greatest
-    (NULL lowest)."""
+
+def greatest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """As :func:`latest_per_key`, for rows most of which share their key with others."""
     cols = df.columns
     keys = [key] if isinstance(key, str) else list(key)
     order_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
@@ -36,6 +38,13 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
     return best.select([F.col("_best._row").getField(c).alias(c) for c in cols])
 
 
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per ``key`` (a column or several): the row whose ``order`` values are greatest
+    (NULL lowest)."""
+    alone, shared = split_by_repeats(df, [key] if isinstance(key, str) else list(key))
+    return alone.unionByName(greatest_per_key(shared, key, order))
+
+
 BUCKET = "kt_bucket"
 
 
@@ -111,7 +120,7 @@ class KeyedTable:
         if paths:
             stored = self.spark.read.schema(incoming.schema).parquet(*paths)
             rows = stored.withColumn(BUCKET, self._bucket()).unionByName(tagged)
-        merged = latest_per_key(rows, [*self.keys, BUCKET], self.order)
+        merged = latest_per_key(rows, self.keys, self.order)
         version = uuid.uuid4().hex
         target = f"{self.path}/v-{version}"
         # Rebalance rather than repartition: adaptive execution splits a large bucket over

@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import merge
+from starmart.operators.merge import KeyedTable
 from starmart.operators.shared import split_by_keys, split_by_repeats
 from starmart.plans.models.learn import first_open_versions
+from starmart.plans.records.arrivals import latest_versions
 from starmart.sources.tables import read_input
 
 
@@ -25,7 +28,17 @@ def test_split_by_keys_finds_every_key(spark):
     assert outside.count() > 950 and outside.count() + maybe.count() == 1000
 
 
-@pytest.mark.parametrize("job", [first_open_versions])
+@pytest.mark.parametrize("job", [latest_versions, first_open_versions])
 def test_records_filed_once_pass_beside_the_grouping(spark, tables_dir, job):
     plan = job(read_input(spark, tables_dir, "arrivals"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Union")
+
+
+def test_a_merge_groups_only_shared_keys(spark, scratch, monkeypatch):
+    grouped, group = [], merge.greatest_per_key
+    monkeypatch.setattr(merge, "greatest_per_key", lambda df, *rest: grouped.append(df.count()) or group(df, *rest))
+    table = KeyedTable(spark, scratch, "id", [F.col("v")], buckets=2)
+    table.merge(spark.range(1000).withColumn("v", F.lit(1)))
+    got = table.merge(spark.range(995, 1005).withColumn("v", F.lit(2)))
+    assert got.count() == 1005 and got.where("v = 2").count() == 10
+    assert grouped[0] < 50 and 10 <= grouped[1] < 60
