@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from starmart.functions.dates import date_parts, sas_date
 from starmart.functions.numeric import to_int, whole_number_text
 from starmart.operators.joins import anti_join
-from starmart.operators.merge import KeyedTable, latest_per_key
+from starmart.operators.merge import KeyedTable, greatest_per_key, latest_per_key
+from starmart.operators.shared import split_by_repeats
 from starmart.plans.codebook import CodeBook
 from starmart.plans.warehouse.model import validity_flags
 
@@ -94,13 +95,15 @@ def arrival_record_history(arrivals: DataFrame) -> DataFrame:
 
     Rows of one id filed on the same date are one version, for which the row that a merge would keep
     stands. A version is valid from its filing date (NULL, the earliest, if it has none) to that of the
-    next. The rows of a version are reduced before versions are put in order, so no id's window is longer
-    than its filing dates.
+    next. Records filed once are current and need no order. For the others, the rows of a version are
+    reduced before versions are put in order, so no id's window is longer than its filing dates.
     """
-    versions = latest_per_key(arrivals.withColumn("valid_from", amendment_order()[0]), ["cicid", "valid_from"], amendment_order())
+    once, amended = split_by_repeats(arrivals.withColumn("valid_from", amendment_order()[0]), ["cicid"])
+    versions = greatest_per_key(amended, ["cicid", "valid_from"], amendment_order())
     following = Window.partitionBy("cicid").orderBy(F.col("valid_from").asc_nulls_first())
-    return versions.select("*", F.lead("valid_from").over(following).alias("valid_to"),
-                           F.lead(F.lit(False), 1, True).over(following).alias("is_current"))
+    history = versions.select("*", F.lead("valid_from").over(following).alias("valid_to"),
+                              F.lead(F.lit(False), 1, True).over(following).alias("is_current"))
+    return history.unionByName(once.withColumns({"valid_to": F.lit(None).cast("date"), "is_current": F.lit(True)}))
 
 
 def implied_departures(arrivals: DataFrame) -> DataFrame:
