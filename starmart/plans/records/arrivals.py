@@ -53,10 +53,12 @@ def preview_arrivals(arrivals: DataFrame, n: int = 20) -> DataFrame:
 def dedupe_arrivals(arrivals: DataFrame) -> DataFrame:
     """One copy of each distinct record over all columns (NULL equals NULL, NaN equals NaN).
 
-    ``distinct`` is a hash aggregate with a map-side partial step, so copies are collapsed inside
-    each task before they are shuffled, however many copies one record has.
+    Records that no other one equals are passed on as they are. ``distinct`` over the rest has a map-side
+    partial step, so copies are collapsed inside each task before they are shuffled, however many one
+    record has.
     """
-    return arrivals.distinct()
+    alone, shared = split_by_repeats(arrivals, arrivals.columns)
+    return alone.unionByName(shared.distinct())
 
 
 def amendment_order(cols_prefix: str = "") -> list[Column]:

@@ -9,7 +9,7 @@ from starmart.operators import merge
 from starmart.operators.merge import KeyedTable
 from starmart.operators.shared import split_by_keys, split_by_repeats
 from starmart.plans.models.learn import first_open_versions
-from starmart.plans.records.arrivals import arrival_record_history, latest_versions
+from starmart.plans.records.arrivals import arrival_record_history, dedupe_arrivals, latest_versions
 from starmart.sources.tables import read_input
 
 
@@ -28,7 +28,7 @@ def test_split_by_keys_finds_every_key(spark):
     assert outside.count() > 950 and outside.count() + maybe.count() == 1000
 
 
-@pytest.mark.parametrize("job", [latest_versions, arrival_record_history, first_open_versions])
+@pytest.mark.parametrize("job", [dedupe_arrivals, latest_versions, arrival_record_history, first_open_versions])
 def test_records_filed_once_pass_beside_the_grouping(spark, tables_dir, job):
     plan = job(read_input(spark, tables_dir, "arrivals"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Union")
