@@ -58,6 +58,9 @@ def dedupe_arrivals(arrivals: DataFrame) -> DataFrame:
     record has.
     """
     alone, shared = split_by_repeats(arrivals, arrivals.columns)
+    # ``distinct`` returns -0.0 as 0.0, so the other records do too.
+    doubles = [f.name for f in arrivals.schema.fields if f.dataType.simpleString() == "double"]
+    alone = alone.withColumns({c: F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) for c in doubles})
     return alone.unionByName(shared.distinct())
 
 

@@ -42,3 +42,8 @@ def test_a_merge_groups_only_shared_keys(spark, scratch, monkeypatch):
     got = table.merge(spark.range(995, 1005).withColumn("v", F.lit(2)))
     assert got.count() == 1005 and got.where("v = 2").count() == 10
     assert grouped[0] < 50 and 10 <= grouped[1] < 60
+
+
+def test_deduped_zeros_have_no_sign(spark):
+    df = spark.createDataFrame([(1, -0.0), (2, -0.0), (2, 0.0), (3, None)], "id int, x double")
+    assert sorted((r.id, str(r.x)) for r in dedupe_arrivals(df).collect()) == [(1, "0.0"), (2, "0.0"), (3, "None")]
