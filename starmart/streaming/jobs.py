@@ -107,12 +107,16 @@ def stream_upsert_latest_records(spark: SparkSession, source: str, table_path: s
 
     The version rule is that of the batch merge (later file date, then later departure), so an older
     version arriving after a newer one changes nothing and the final table does not depend on the
-    arrival order.
+    arrival order. A merge reads the files of a micro-batch again rather than keep its records in memory,
+    where those of one compressed file can take gigabytes.
     """
     stream = read_arrival_stream(spark, source, batch_bytes)
     table = KeyedTable(spark, table_path, "cicid", amendment_order())
 
-    query = (stream.writeStream.outputMode("append").foreachBatch(_merge_into(table))
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        table.merge(batch)
+
+    query = (stream.writeStream.outputMode("append").foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _finish(query)
     result = table.read()

@@ -10,7 +10,9 @@ from starmart.operators.merge import KeyedTable
 from starmart.operators.shared import split_by_keys, split_by_repeats
 from starmart.plans.models.learn import first_open_versions
 from starmart.plans.records.arrivals import arrival_record_history, dedupe_arrivals, latest_versions
+from starmart.session import table_path
 from starmart.sources.tables import read_input
+from starmart.streaming.jobs import exact_file_glob, stream_upsert_latest_records
 
 
 def test_split_by_repeats_is_safe_for_any_value(spark):
@@ -47,3 +49,11 @@ def test_a_merge_groups_only_shared_keys(spark, scratch, monkeypatch):
 def test_deduped_zeros_have_no_sign(spark):
     df = spark.createDataFrame([(1, -0.0), (2, -0.0), (2, 0.0), (3, None)], "id int, x double")
     assert sorted((r.id, str(r.x)) for r in dedupe_arrivals(df).collect()) == [(1, "0.0"), (2, "0.0"), (3, "None")]
+
+
+def test_streaming_upsert_keeps_no_batch_in_memory(spark, tables_dir, scratch, monkeypatch):
+    kept, merged = [], KeyedTable.merge
+    monkeypatch.setattr(KeyedTable, "merge", lambda self, batch: kept.append(batch.is_cached) or merged(self, batch))
+    source = exact_file_glob(table_path(tables_dir, "arrivals"))
+    assert stream_upsert_latest_records(spark, source, f"{scratch}/table", f"{scratch}/checkpoint").count() > 0
+    assert kept and not any(kept)
