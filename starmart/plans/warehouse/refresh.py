@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.dates import sas_date
+from starmart.operators.shared import split_by_keys, split_by_repeats
 from starmart.plans.codebook import CodeBook
 from starmart.plans.records.arrivals import amendment_order
 from starmart.plans.warehouse.model import clean_fact, gate_fact
@@ -81,15 +82,19 @@ class RefreshedFact:
         return reader.parquet(*folders).select(*schemas.column_names(schemas.FACT_DDL))
 
     def _earlier_versions(self, ids: DataFrame) -> DataFrame:
-        """The versions that earlier runs took of ``ids``, read from the runs that hold any."""
+        """The versions that earlier runs took of ``ids``, read from the runs that hold any.
+
+        A few versions of other ids may come with them, as only ids are compared exactly, not whole versions.
+        """
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], schemas.schema_of(VERSIONS_DDL))
         committed = [r.run for r in log.select("run").distinct().collect()]
         versions = (self.spark.read.schema(schemas.schema_of(VERSIONS_DDL)).parquet(f"{self.path}/versions")
                     .where(F.col("run").isin(committed)))
-        holding = versions.join(ids, "cicid", "left_semi").select("run").distinct().collect()
-        return versions.where(F.col("run").isin([r.run for r in holding])).join(ids, "cicid", "left_semi")
+        known = versions.select("cicid", "run").join(ids, "cicid", "left_semi")
+        holding = [r.run for r in known.select("run").distinct().collect()]
+        return split_by_keys(versions.where(F.col("run").isin(holding)), known, "cicid")[1]
 
     def _take(self, records: DataFrame, run: str) -> DataFrame:
         """Store the latest version of each record id that no earlier run took, and return them.
@@ -99,10 +104,12 @@ class RefreshedFact:
         rows = records.withColumn("run", F.lit(None).cast("string")).unionByName(
             self._earlier_versions(records.select("cicid").distinct()))
         stored = F.col("run").isNotNull()
+        alone, shared = split_by_repeats(rows, ["cicid"])
+        first = alone.where(~stored).select(*RAW_COLUMNS, F.lit(None).cast("date").alias("old_day"))
         version = F.struct(*amendment_order(), F.struct(*RAW_COLUMNS).alias("row"), stored.alias("stored"))
-        latest = rows.groupBy("cicid").agg(F.max(version).alias("new"), F.max(F.when(stored, version)).alias("old"))
+        latest = shared.groupBy("cicid").agg(F.max(version).alias("new"), F.max(F.when(stored, version)).alias("old"))
         new = latest.where("not new.stored").select("new.row.*", sas_date(F.col("old.row.arrdate")).alias("old_day"))
-        new.write.parquet(f"{self.path}/versions/run={run}")
+        first.unionByName(new).write.parquet(f"{self.path}/versions/run={run}")
         return self.spark.read.parquet(f"{self.path}/versions/run={run}")
 
     def refresh(self, records: DataFrame) -> int:
@@ -117,19 +124,20 @@ class RefreshedFact:
         if taken.isEmpty():
             self._commit(run, records, set())
             return 0
-        added = gate_fact(clean_fact(taken.drop("old_day"), self.codebook), self.dims, self.codebook.bound)
+        added, fresh, again = (gate_fact(clean_fact(rows.drop("old_day"), self.codebook), self.dims, self.codebook.bound)
+                               for rows in (taken, taken.where("old_day is null"), taken.where("old_day is not null")))
         replaced = taken.where("old_day is not null").select(F.col("cicid").cast("bigint").alias("cicid"), "old_day")
         old_days = {r[0] for r in replaced.select("old_day").distinct().collect()}
-        removed = self.read(old_days).join(replaced, "cicid", "left_semi").select(*added.columns)
+        removed = split_by_keys(self.read(old_days), replaced, "cicid")[1].join(replaced, "cicid", "left_semi").select(*added.columns)
 
         # A new version whose fact row equals the old one, as when only its filing date changed, needs no rewrite.
-        fresh, again = (added.join(replaced, "cicid", how).select(*added.columns) for how in ("left_anti", "left_semi"))
         changes = (fresh.select("arrival_date").union(again.exceptAll(removed).select("arrival_date"))
                    .union(removed.exceptAll(again).select("arrival_date")))
         changed = {r[0] for r in changes.distinct().collect()}
         if changed:
-            kept = self.read(changed).join(replaced, "cicid", "left_anti").select(*added.columns)
-            rows = kept.unionByName(added.where(F.col("arrival_date").isin(changed)))
+            kept, maybe = split_by_keys(self.read(changed), replaced, "cicid")
+            kept = kept.unionByName(maybe.join(replaced, "cicid", "left_anti"))
+            rows = kept.select(*added.columns).unionByName(added.where(F.col("arrival_date").isin(changed)))
             write_partitioned(rows, f"{self.path}/days/run={run}", schemas.FACT_PARTITION_COLUMNS)
         self._commit(run, records, changed)
         return len(changed)
