@@ -4,7 +4,9 @@ The fact holds each record id at most once, in its latest version, and only if t
 cleaning and gating rules. Under the table's folder lie:
 
 * ``days/run=ID/arrival_year=.../arrival_month=.../arrival_day=...``: fact rows. A run writes whole arrival
-  days, and only those that gain, lose or change a row; all other days keep their files;
+  days, and only those that gain, lose or change a row; all other days keep their files. Rows that stay in a
+  rewritten day are copied as they lie, and only the others are shuffled, so the day gets another file. After
+  ``PARTS`` such runs all its rows are gathered again;
 * ``versions/run=ID``: the raw version that a run took of each record id, so that later runs can tell newer
   versions from older ones, also for ids that the fact doesn't hold;
 * ``log``: one small file per run. Appending it is what commits the run: it names the days the run replaced and
@@ -21,7 +23,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -30,9 +32,11 @@ from starmart.operators.shared import split_by_keys, split_by_repeats
 from starmart.plans.codebook import CodeBook
 from starmart.plans.records.arrivals import amendment_order
 from starmart.plans.warehouse.model import clean_fact, gate_fact
-from starmart.sources.sinks import write_partitioned
+from starmart.sources.sinks import append_by_folder, write_partitioned
 
-LOG_DDL = "number bigint, run string, filed date, day date, has_rows boolean"
+# Runs that may each add a file to an arrival day before its rows are gathered.
+PARTS = 8
+LOG_DDL = "number bigint, run string, filed date, day date, has_rows boolean, parts int"
 RAW_COLUMNS = schemas.column_names(schemas.ARRIVALS_DDL)
 VERSIONS_DDL = f"{schemas.ARRIVALS_DDL}, run string"
 
@@ -64,13 +68,18 @@ class RefreshedFact:
         log = self._log()
         return None if log is None else log.agg(F.max("filed")).first()[0]
 
-    def current_days(self) -> dict[dt.date, str]:
-        """The run whose files hold each arrival day; one entry per day with rows."""
+    def _days(self) -> dict[dt.date, Row]:
+        """Per arrival day with rows, the ``run`` whose files hold it and of how many ``parts`` these are."""
         log = self._log()
         if log is None:
             return {}
-        last = log.where("day is not null").groupBy("day").agg(F.max_by(F.struct("run", "has_rows"), "number").alias("x"))
-        return {r.day: r.run for r in last.where("x.has_rows").select("day", "x.run").collect()}
+        last = log.where("day is not null").groupBy("day").agg(
+            F.max_by(F.struct("run", "has_rows", F.coalesce("parts", F.lit(1)).alias("parts")), "number").alias("x"))
+        return {r.day: r for r in last.where("x.has_rows").select("day", "x.run", "x.parts").collect()}
+
+    def current_days(self) -> dict[dt.date, str]:
+        """The run whose files hold each arrival day; one entry per day with rows."""
+        return {day: r.run for day, r in self._days().items()}
 
     def read(self, days: set[dt.date] | None = None) -> DataFrame:
         """The fact as of the last committed run: all of it, or some arrival days."""
@@ -122,7 +131,7 @@ class RefreshedFact:
         records = records.where("cicid is not null")
         taken = self._take(records, run)
         if taken.isEmpty():
-            self._commit(run, records, set())
+            self._commit(run, records, {})
             return 0
         added, fresh, again = (gate_fact(clean_fact(rows.drop("old_day"), self.codebook), self.dims, self.codebook.bound)
                                for rows in (taken, taken.where("old_day is null"), taken.where("old_day is not null")))
@@ -134,15 +143,23 @@ class RefreshedFact:
         changes = (fresh.select("arrival_date").union(again.exceptAll(removed).select("arrival_date"))
                    .union(removed.exceptAll(again).select("arrival_date")))
         changed = {r[0] for r in changes.distinct().collect()}
+        parts = {}
         if changed:
+            stored = {day: r.parts for day, r in self._days().items() if day in changed}
+            parts = {day: stored.get(day, 0) % PARTS + 1 for day in changed}
+            gathered = F.col("arrival_date").isin([day for day in changed if parts[day] == 1])
             kept, maybe = split_by_keys(self.read(changed), replaced, "cicid")
-            kept = kept.unionByName(maybe.join(replaced, "cicid", "left_anti"))
-            rows = kept.select(*added.columns).unionByName(added.where(F.col("arrival_date").isin(changed)))
+            moved = kept.where(gathered).unionByName(maybe.join(replaced, "cicid", "left_anti"))
+            rows = moved.select(*added.columns).unionByName(added.where(F.col("arrival_date").isin(changed)))
             write_partitioned(rows, f"{self.path}/days/run={run}", schemas.FACT_PARTITION_COLUMNS)
-        self._commit(run, records, changed)
+            if stored:
+                append_by_folder(kept.where(~gathered).select(*added.columns), f"{self.path}/days/run={run}",
+                                 schemas.FACT_PARTITION_COLUMNS)
+        self._commit(run, records, parts)
         return len(changed)
 
-    def _commit(self, run: str, records: DataFrame, changed: set[dt.date]) -> None:
+    def _commit(self, run: str, records: DataFrame, changed: dict[dt.date, int]) -> None:
+        """Log the run with its ``changed`` days and the number of parts each now has."""
         log = self._log()
         number = 1 if log is None else (log.agg(F.max("number")).first()[0] or 0) + 1
         filled = set()
@@ -150,7 +167,8 @@ class RefreshedFact:
             written = self.spark.read.parquet(f"{self.path}/days/run={run}").select(*schemas.FACT_PARTITION_COLUMNS).distinct()
             filled = {dt.date(*r) for r in written.collect()}
         filed = records.agg(F.max(filing_date())).first()[0]
-        rows = [(number, run, filed, None, None), *((number, run, filed, day, day in filled) for day in sorted(changed))]
+        rows = [(number, run, filed, None, None, None),
+                *((number, run, filed, day, day in filled, changed[day]) for day in sorted(changed))]
         self.spark.createDataFrame(rows, LOG_DDL).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
     def refresh_from(self, arrivals: DataFrame) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.plans.analytics.reports import visitors_present_by_state_day
 from starmart.plans.records.arrivals import arrival_record_history, latest_versions
 from starmart.plans.warehouse import build as B
+from starmart.plans.warehouse import refresh
 from starmart.plans.warehouse.model import Warehouse, clean_fact, gate_fact
 from starmart.plans.warehouse.refresh import RefreshedFact, filing_date, filing_periods, refresh_in_periods
 from starmart.sources.tables import read_inputs
@@ -83,6 +84,21 @@ def test_only_changed_days_are_rewritten(spark, stored, scratch):
     assert len(changed) == 1 and {f: t for f, t in files(scratch).items() if f in before} == before
 
 
+def test_rows_that_stay_in_a_day_are_not_shuffled(spark, stored, scratch, monkeypatch):
+    wh, dims, one = stored
+    shuffled, write = [], refresh.write_partitioned
+    monkeypatch.setattr(refresh, "write_partitioned", lambda df, *rest: shuffled.append(df.count()) or write(df, *rest))
+    monkeypatch.setattr(refresh, "PARTS", 2)
+    fact = RefreshedFact(spark, scratch, dims, wh.codebook)
+    # Made-up arrivals of one day, of which each later run amends one.
+    rows = [{**one, "cicid": float(i), "dtadfile": "20160105"} for i in range(200)]
+    later = [{**rows[i], "dtadfile": "20160120", "gender": "X"} for i in range(3)]
+    for part in (rows, *[[row] for row in later]):
+        assert fact.refresh(frame(spark, part)) == 1
+    assert shuffled[0] == shuffled[2] == 200 and shuffled[1] < 20 and shuffled[3] < 20
+    assert compare(fact.read(), direct(wh, dims, frame(spark, rows + later))) == []
+
+
 def test_a_stopped_run_leaves_nothing_behind(spark, stored, scratch, monkeypatch):
     wh, dims, one = stored
     fact = RefreshedFact(spark, scratch, dims, wh.codebook)
