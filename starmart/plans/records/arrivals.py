@@ -116,13 +116,13 @@ def implied_departures(arrivals: DataFrame) -> DataFrame:
     same admission number arrives again: the traveller must have left before.
 
     Each number's distinct arrival days are put in order, not its records, so a number that many records
-    carry has a window no longer than the calendar.
+    carry has a window no longer than the calendar. Only days with a later one are joined to the open records.
     """
     records = latest_versions(arrivals).withColumn("arrival_date", sas_date("arrdate"))
     days = records.where("admnum is not null and arrival_date is not null").select("admnum", "arrival_date").distinct()
     days = days.withColumn("departed_by", F.lead("arrival_date").over(Window.partitionBy("admnum").orderBy("arrival_date")))
     still_open = records.where(F.col("depdate").isNull() | F.isnan("depdate"))
-    return (still_open.join(days, ["admnum", "arrival_date"], "left")
+    return (still_open.join(days.where("departed_by is not null"), ["admnum", "arrival_date"], "left")
             .select(to_int("cicid", "bigint").alias("cicid"), "admnum", "arrival_date", "departed_by"))
 
 

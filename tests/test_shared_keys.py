@@ -9,7 +9,7 @@ from starmart.operators import merge
 from starmart.operators.merge import KeyedTable
 from starmart.operators.shared import split_by_keys, split_by_repeats
 from starmart.plans.models.learn import first_open_versions
-from starmart.plans.records.arrivals import arrival_record_history, dedupe_arrivals, latest_versions
+from starmart.plans.records.arrivals import arrival_record_history, dedupe_arrivals, implied_departures, latest_versions
 from starmart.session import table_path
 from starmart.sources.tables import read_input
 from starmart.streaming.jobs import exact_file_glob, stream_upsert_latest_records
@@ -36,6 +36,16 @@ def test_records_filed_once_pass_beside_the_grouping(spark, tables_dir, job):
     assert plan.startswith("Union")
 
 
+def test_open_records_are_joined_only_to_days_with_a_later_arrival(spark):
+    # Made-up records: traveller 7 comes on days 1 and 3, traveller 8 twice on day 1.
+    rows = [(1, 7, 1, None), (2, 7, 3, None), (3, 8, 1, None), (4, 8, 1, 2), (5, None, 1, None), (6, 7, None, None), (7, 7, 1, 2)]
+    records = spark.createDataFrame([tuple(None if v is None else float(v) for v in row) for row in rows],
+                                    "cicid double, admnum double, arrdate double, depdate double").withColumn("dtadfile", F.lit("20160101"))
+    left = implied_departures(records)
+    assert {r.cicid: str(r.departed_by) for r in left.collect()} == {1: "1960-01-04", 2: "None", 3: "None", 5: "None", 6: "None"}
+    assert "Filter isnotnull(departed_by" in left._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_merge_groups_only_shared_keys(spark, scratch, monkeypatch):
     grouped, group = [], merge.greatest_per_key
     monkeypatch.setattr(merge, "greatest_per_key", lambda df, *rest: grouped.append(df.count()) or group(df, *rest))
