@@ -58,7 +58,7 @@ def test_shards_and_blocks_give_the_same(spark, monkeypatch):
 
 def test_different_passages_with_one_name_stay(spark):
     """These made-up pairs of words differ, but the last 48 bits of their hashes don't."""
-    a, b = "w4350 w5865", "w1052 w5942"
+    a, b = "w3472 w6331", "w670 w4820"
     value = [int(w.windows(w.hashes(), 2)[1][0]) for w in (Words([a.encode()]), Words([b.encode()]))]
     assert value[0] != value[1] and (value[0] ^ value[1]) % (1 << 48) == 0
     rows = [(i, t, None, None) for i, t in enumerate([a, b, f"x {b} y", f"{a} {b}", f"{b} z"])]
